@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tallybook.functions.rule_tree import compile_rule
 from tallybook.operators import balances, ledger as ledger_ops, ordering, reports
 from tallybook.operators.categorize import collect_rules, rule_hits as count_rule_hits, with_lowered_fields, lowered_fields
-from tallybook.sources.postings import current_postings
+from tallybook.operators.rule_checks import validate_rule_set as check_rules
+from tallybook.sources.postings import arrival_day, current_postings, merge_postings
 from tallybook.sources.tables import new_output_dir, read_table
 
 LEDGER_VIEW = list(ledger_ops.LEDGER_VIEW)
@@ -185,3 +186,23 @@ def month_end_balances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return balances.monthly_summary(feed_ledger(spark, base_dir))
+
+
+def validate_rule_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    return check_rules(read_table(spark, base_dir, "category_rules"))
+
+
+def upsert_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges the feed's daily arrival batches into a posting table keyed by
+    posting_id, written to the shared folder, and returns the table.
+
+    The keyed merge keeps the latest version of every posting; it is
+    associative, commutative and idempotent, so all daily batches merge in
+    one distributed pass with the same result as applying them day by day.
+    """
+    postings = arrival_day(read_table(spark, base_dir, "postings"))
+    empty = postings.limit(0)
+    merged = merge_postings(empty, postings)
+    path = new_output_dir(spark, "postings")
+    merged.repartition("posting_id").sortWithinPartitions("posting_id").write.parquet(path)
+    return spark.read.parquet(path)
