@@ -25,12 +25,9 @@ from pyspark.sql import functions as F
 
 from tallybook.sources.tables import ensure_checkpoint_dir
 
-EMPTY_INTS = F.array().cast("array<int>")
-
-
 def _int_range(lo: Column, hi: Column) -> Column:
     """[lo, hi] as an int array, empty when lo > hi."""
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(EMPTY_INTS)
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
 
 
 def _segment(length: Column, k: Column, i: Column) -> tuple[Column, Column]:
