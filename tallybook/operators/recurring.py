@@ -95,19 +95,24 @@ def payment_gaps(series_rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.withColumn("gap_days", F.datediff(F.col("date"), F.lag("date").over(w)).cast("int"))
 
 
-def _neighbour_candidates(gap: str, idx: str, w: Window) -> list[Column]:
-    cands = []
-    for off in range(1, NEIGHBOURS + 1):
-        for fn in (F.lag, F.lead):
-            other = fn(gap, off).over(w)
-            other_idx = fn(idx, off).over(w)
-            cands.append(
-                F.when(
-                    other.isNotNull(),
-                    F.struct(F.abs(other - F.col(gap)).alias("dist"), other.alias("val"), other_idx.alias("idx")),
-                )
-            )
-    return cands
+OFFSETS = [o for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o != 0]
+
+
+def _shifted(col: str, w: Window) -> Column:
+    """Array of ``col`` at offsets -5..-1, 0, 1..5 in the window's order."""
+    items = []
+    for off in range(-NEIGHBOURS, NEIGHBOURS + 1):
+        if off < 0:
+            items.append(F.lag(col, -off).over(w))
+        elif off > 0:
+            items.append(F.lead(col, off).over(w))
+        else:
+            items.append(F.col(col))
+    return F.array(*items)
+
+
+def _at_offset(values: Column, off: Column) -> Column:
+    return F.element_at(values, off + NEIGHBOURS + 1)
 
 
 def gap_outliers(gaps: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -115,44 +120,61 @@ def gap_outliers(gaps: DataFrame, order: Sequence[str]) -> DataFrame:
 
     In a series with at least six gaps, a gap's five nearest other gaps (ties
     by smaller value) lie among the five before and after it in sorted
-    order, so neighbours come from windows over sorted gaps, never from a
-    self-join of the series.
+    order.  So neighbours, their k-distances and their densities all come
+    from ``lag``/``lead`` over one sorted window per series: three window
+    passes over a single shuffle, and no self-join of a series.
     """
     scored_rows = gaps.filter(F.col("gap_days").isNotNull())
-    count_w = Window.partitionBy(*SERIES_KEYS)
-    scored_rows = scored_rows.withColumn("_n", F.count(F.lit(1)).over(count_w)).filter(F.col("_n") > NEIGHBOURS)
-    sort_w = Window.partitionBy(*SERIES_KEYS).orderBy("gap_days", "date", *order)
-    ranked = scored_rows.withColumn("_idx", F.row_number().over(sort_w)).withColumn("_g", F.col("gap_days").cast("double"))
-    cands = F.array_compact(F.array(*_neighbour_candidates("_g", "_idx", sort_w)))
-    nearest = ranked.withColumn(
-        "_nb", F.slice(F.array_sort(cands, lambda x, y: _order_pairs(x, y)), 1, NEIGHBOURS)
-    ).withColumn("_kdist", F.element_at("_nb", NEIGHBOURS)["dist"])
-    kdist = nearest.select(*SERIES_KEYS, F.col("_idx").alias("_o"), F.col("_kdist").alias("_okdist"))
-    pairs = nearest.select(*SERIES_KEYS, "_idx", F.explode("_nb").alias("_x")).select(
-        *SERIES_KEYS, "_idx", F.col("_x.idx").alias("_o"), F.col("_x.dist").alias("_dist")
+    scored_rows = scored_rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*SERIES_KEYS)))
+    scored_rows = scored_rows.filter(F.col("_n") > NEIGHBOURS).withColumn("_g", F.col("gap_days").cast("double"))
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("gap_days", "date", *order)
+
+    values = scored_rows.withColumn("_vals", _shifted("_g", w))
+    candidates = F.filter(
+        F.transform(
+            F.array(*[F.lit(o) for o in OFFSETS]),
+            lambda off: F.struct(
+                F.abs(_at_offset(F.col("_vals"), off) - F.col("_g")).alias("dist"),
+                _at_offset(F.col("_vals"), off).alias("val"),
+                off.alias("off"),
+            ),
+        ),
+        lambda c: c["val"].isNotNull(),
+    )
+    nearest = values.withColumn("_nb", F.slice(F.array_sort(candidates, _order_pairs), 1, NEIGHBOURS)).withColumn(
+        "_kdist", F.element_at("_nb", NEIGHBOURS)["dist"]
     )
-    reach = pairs.join(kdist, SERIES_KEYS + ["_o"]).groupBy(*SERIES_KEYS, "_idx").agg(
-        (F.lit(1.0) / (F.avg(F.greatest("_okdist", "_dist")) + F.lit(1e-10))).alias("_lrd")
+    reach = nearest.withColumn("_kds", _shifted("_kdist", w)).withColumn(
+        "_lrd",
+        F.lit(1.0)
+        / (
+            F.aggregate(
+                "_nb",
+                F.lit(0.0),
+                lambda acc, x: acc + F.greatest(_at_offset(F.col("_kds"), x["off"]), x["dist"]),
+            )
+            / NEIGHBOURS
+            + F.lit(1e-10)
+        ),
     )
-    lrd_o = reach.select(*SERIES_KEYS, F.col("_idx").alias("_o"), F.col("_lrd").alias("_olrd"))
-    lof = pairs.join(lrd_o, SERIES_KEYS + ["_o"]).groupBy(*SERIES_KEYS, "_idx").agg(F.avg("_olrd").alias("_mean_olrd"))
-    lof = lof.join(reach, SERIES_KEYS + ["_idx"]).select(
-        *SERIES_KEYS, "_idx", (F.col("_mean_olrd") / F.col("_lrd")).alias("lof")
+    lof = reach.withColumn("_lrds", _shifted("_lrd", w)).withColumn(
+        "lof",
+        F.aggregate("_nb", F.lit(0.0), lambda acc, x: acc + _at_offset(F.col("_lrds"), x["off"])) / NEIGHBOURS / F.col("_lrd"),
     )
-    scored = ranked.join(lof, SERIES_KEYS + ["_idx"]).select(*SERIES_KEYS, "date", *order, "lof")
+    scored = lof.select(*SERIES_KEYS, "date", *order, "lof")
     out = gaps.join(scored, SERIES_KEYS + ["date", *order], "left")
     return out.withColumn("outlier", F.coalesce(F.col("lof") > F.lit(LOF_LIMIT), F.lit(False)))
 
 
 def _order_pairs(x: Column, y: Column) -> Column:
-    """Comparator: by distance, then by the neighbour's value, then its rank."""
+    """Comparator: by distance, then by the neighbour's value, then its offset."""
     return (
         F.when(x["dist"] < y["dist"], -1)
         .when(x["dist"] > y["dist"], 1)
         .when(x["val"] < y["val"], -1)
         .when(x["val"] > y["val"], 1)
-        .when(x["idx"] < y["idx"], -1)
-        .when(x["idx"] > y["idx"], 1)
+        .when(x["off"] < y["off"], -1)
+        .when(x["off"] > y["off"], 1)
         .otherwise(0)
     )
 
@@ -220,7 +242,8 @@ def detect_recurring(ledger: DataFrame, order: Sequence[str]) -> DataFrame:
     """The whole pipeline over a ledger with ``account_id``, ``date``,
     ``payment_party``, ``description``, ``amount``, ``category`` and ``order``."""
     groups = cluster_parties(ledger)
-    series_rows = cluster_descriptions(attach_party_group(ledger, groups)).persist()
+    grouped = attach_party_group(ledger, groups).persist()
+    series_rows = cluster_descriptions(grouped).persist()
     gaps = payment_gaps(series_rows, order)
     verdicts = regular_series(gap_outliers(gaps, order))
     return detected_schedules(series_rows, verdicts, order)

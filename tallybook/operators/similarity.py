@@ -128,24 +128,31 @@ def connected_components(
         .unionByName(edges.select(*keys, F.col("b").alias("v"), F.col("a").alias("u")))
         .checkpoint(eager=True)
     )
-    labels = vertices.select(*keys, "v", F.col("v").alias("label")).checkpoint(eager=True)
+    # Only vertices with an edge take part in the rounds; the others label
+    # themselves and are added back at the end.
+    linked = both.select(*keys, "v").distinct()
+    alone = vertices.select(*keys, "v").join(linked, keys + ["v"], "left_anti").select(*keys, "v", F.col("v").alias("label"))
+    labels = linked.select(*keys, "v", F.col("v").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         from_neighbours = both.join(labels.withColumnRenamed("v", "u"), keys + ["u"]).groupBy(*keys, "v").agg(
             F.min("label").alias("nl")
         )
         step = labels.join(from_neighbours, keys + ["v"], "left").select(
-            *keys, "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            *keys,
+            "v",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
         )
-        jump = step.alias("x").join(
+        jump = step.join(
             step.select(*keys, F.col("v").alias("label"), F.col("label").alias("ll")), keys + ["label"], "left"
         )
-        new = jump.select(*keys, "v", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), keys + ["v"]).filter(
-            F.col("label") != F.col("old")
-        )
-        done = changed.isEmpty()
-        labels = new
+        new = jump.select(
+            *keys, "v", "old", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")
+        ).checkpoint(eager=True)
+        # Labels only decrease, so the round settled when none moved; the
+        # test reads the checkpointed round, not its lineage.
+        done = new.filter(F.col("label") != F.col("old")).isEmpty()
+        labels = new.drop("old")
         if done:
-            return labels
+            return labels.unionByName(alone).checkpoint(eager=True)
     raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")

@@ -105,15 +105,17 @@ def parse_lines(lines: DataFrame, profiles: DataFrame) -> DataFrame:
         | {"_missing": missing}
     )
     raw_date = F.col("_cell_date")
-    groups = cells.withColumns(
-        {
-            "_shaped": F.regexp_like(raw_date, F.col("_date_regex")),
-            "_g1": F.call_function("regexp_extract", raw_date, F.col("_date_regex"), F.lit(1)),
-            "_g2": F.call_function("regexp_extract", raw_date, F.col("_date_regex"), F.lit(2)),
-            "_g3": F.call_function("regexp_extract", raw_date, F.col("_date_regex"), F.lit(3)),
-            "_amount_trim": F.trim(F.col("_cell_amount")),
-        }
+    # The regex work is wrapped in a one-row generator: filters on the parse
+    # result (rejects, accepted lines) cannot be pushed below it and re-inline
+    # these expressions, so each line's cells are matched exactly once.
+    matched = F.struct(
+        F.regexp_like(raw_date, F.col("_date_regex")).alias("_shaped"),
+        F.call_function("regexp_extract", raw_date, F.col("_date_regex"), F.lit(1)).alias("_g1"),
+        F.call_function("regexp_extract", raw_date, F.col("_date_regex"), F.lit(2)).alias("_g2"),
+        F.call_function("regexp_extract", raw_date, F.col("_date_regex"), F.lit(3)).alias("_g3"),
+        F.trim(F.col("_cell_amount")).alias("_amount_trim"),
     )
+    groups = cells.select("*", F.inline(F.array(matched)))
     parts = ["_g1", "_g2", "_g3"]
     pieces = groups.withColumns(
         {
