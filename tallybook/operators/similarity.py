@@ -47,28 +47,42 @@ def similar_pairs(texts: DataFrame, keys: Sequence[str], k: int | str, text: str
 
     ``texts`` holds distinct ``keys + [text]`` rows; ``k`` is an int or the
     name of a per-group integer column.  Returns ``keys``, ``a < b`` and
-    ``distance``.
+    ``distance``.  Segments and probes meet in one equi-join; a string
+    shorter than ``k+1`` is a single empty segment 0 that every string at
+    most ``k`` longer probes.
     """
     keys = list(keys)
     kcol = F.lit(k) if isinstance(k, int) else F.col(k)
     base = texts.select(*keys, F.col(text).alias("_t"), kcol.cast("int").alias("_k")).withColumn(
         "_len", F.char_length("_t")
     )
+    long_enough = F.col("_len") >= F.col("_k") + 1
 
-    # Segments of every string long enough to be cut into k+1 non-empty parts.
-    seg = base.filter(F.col("_len") >= F.col("_k") + 1).withColumn(
-        "_i", F.explode(F.sequence(F.lit(1), F.col("_k") + 1))
+    # Segments: k+1 non-empty parts of a long string, or segment 0 of a short one.
+    seg = base.withColumn(
+        "_i", F.explode(F.when(long_enough, F.sequence(F.lit(1), F.col("_k") + 1)).otherwise(F.array(F.lit(0))))
     )
     start, size = _segment(F.col("_len"), F.col("_k"), F.col("_i"))
     segments = seg.select(
-        *keys, "_k", F.col("_len").alias("_la"), "_i", F.substring("_t", start + 1, size).alias("_piece"), F.col("_t").alias("_r")
+        *keys,
+        "_k",
+        F.col("_len").alias("_la"),
+        "_i",
+        F.when(F.col("_i") == 0, F.lit("")).otherwise(F.substring("_t", start + 1, size)).alias("_piece"),
+        F.col("_t").alias("_r"),
     )
 
-    # Substrings of every string s that may match segment i of an r with
-    # k+1 <= |r| <= |s| <= |r| + k, at the positions Pass-Join allows.
+    # Probes of every string s for each r with |s| - k <= |r| <= |s|: the
+    # substrings at the positions Pass-Join allows, or segment 0 when r is short.
     probe = base.withColumn(
-        "_la", F.explode(_int_range(F.greatest(F.col("_k") + 1, F.col("_len") - F.col("_k")), F.col("_len")))
-    ).withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_k") + 1)))
+        "_la", F.explode(_int_range(F.greatest(F.col("_len") - F.col("_k"), F.lit(0)), F.col("_len")))
+    )
+    probe = probe.withColumn(
+        "_i",
+        F.explode(
+            F.when(F.col("_la") >= F.col("_k") + 1, F.sequence(F.lit(1), F.col("_k") + 1)).otherwise(F.array(F.lit(0)))
+        ),
+    )
     p_start, p_size = _segment(F.col("_la"), F.col("_k"), F.col("_i"))
     probe = probe.withColumns({"_p": p_start, "_l": p_size, "_delta": F.col("_len") - F.col("_la")})
     lo = F.greatest(
@@ -81,20 +95,17 @@ def similar_pairs(texts: DataFrame, keys: Sequence[str], k: int | str, text: str
         F.col("_p") + F.col("_delta") + (F.col("_k") + 1 - F.col("_i")),
         F.col("_len") - F.col("_l"),
     )
-    probes = probe.withColumn("_pos", F.explode(_int_range(lo, hi))).select(
-        *keys, "_la", "_i", F.substring("_t", F.col("_pos") + 1, F.col("_l")).alias("_piece"), F.col("_t").alias("_s")
-    ).distinct()
-    by_segment = segments.join(probes, keys + ["_la", "_i", "_piece"]).select(*keys, "_k", "_r", "_s")
-
-    # Strings shorter than k+1 against strings at most k longer.
-    short = base.filter(F.col("_len") <= F.col("_k")).select(*keys, "_k", F.col("_len").alias("_lr"), F.col("_t").alias("_r"))
-    reach = base.withColumn(
-        "_lr", F.explode(_int_range(F.greatest(F.col("_len") - F.col("_k"), F.lit(0)), F.least(F.col("_len"), F.col("_k"))))
-    ).select(*keys, "_lr", F.col("_t").alias("_s"))
-    by_length = short.join(reach, keys + ["_lr"]).select(*keys, "_k", "_r", "_s")
+    positions = F.when(F.col("_i") == 0, F.array(F.lit(0))).otherwise(_int_range(lo, hi))
+    probes = probe.withColumn("_pos", F.explode(positions)).select(
+        *keys,
+        "_la",
+        "_i",
+        F.when(F.col("_i") == 0, F.lit("")).otherwise(F.substring("_t", F.col("_pos") + 1, F.col("_l"))).alias("_piece"),
+        F.col("_t").alias("_s"),
+    )
 
     candidates = (
-        by_segment.unionByName(by_length)
+        segments.join(probes, keys + ["_la", "_i", "_piece"])
         .filter(F.col("_r") != F.col("_s"))
         .select(*keys, "_k", F.least("_r", "_s").alias("a"), F.greatest("_r", "_s").alias("b"))
         .distinct()
