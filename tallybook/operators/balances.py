@@ -49,8 +49,7 @@ def _monthly_flows(ledger: DataFrame) -> DataFrame:
 def monthly_summary(ledger: DataFrame) -> DataFrame:
     """Income, payments, internal, net, row count and closing balance per month."""
     flows = _monthly_flows(ledger)
-    filled = fill_months(flows, ["account_id"], ["income", "payments", "internal", "net"])
-    filled = filled.join(flows.select("account_id", "month", "rows"), ["account_id", "month"], "left")
+    filled = fill_months(flows, ["account_id"], ["income", "payments", "internal", "net", "rows"])
     upto = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select(
         "account_id",

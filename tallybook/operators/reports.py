@@ -2,8 +2,8 @@
 
 Every report groups by ``keys`` (normally ``["account_id"]``) so many books
 run at once and never affect each other.  Aggregations are partial (map-side
-combine) before their shuffle; month gap filling joins small per-account
-month ranges onto already aggregated totals.
+combine) before their shuffle; month gap filling works on the already
+aggregated monthly rows of each book, bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -27,15 +27,24 @@ def with_month(ledger: DataFrame) -> DataFrame:
 def fill_months(totals: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
     """Adds zero rows for months between each book's first and last month.
 
-    ``totals`` holds at most one row per key and month, so the month range per
-    book is computed from aggregated data only.
+    ``totals`` holds at most one row per key and month.  Each book's monthly
+    rows (bounded by the calendar, not by the data volume) are gathered into
+    one map, and the month sequence is exploded from it: one pass, with no
+    second branch over the data to find the month range.
     """
     keys = list(keys)
-    ranges = totals.groupBy(*keys).agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
-    months = ranges.select(*keys, F.explode(month_sequence(F.col("_lo"), F.col("_hi"))).alias("month"))
-    filled = months.join(totals, keys + ["month"], "left")
-    return filled.select(
-        *keys, "month", *[F.coalesce(F.col(c), F.lit(0)).cast(MONEY).alias(c) for c in value_cols]
+    types = dict(totals.dtypes)
+    per_book = totals.groupBy(*keys).agg(
+        F.min("month").alias("_lo"),
+        F.max("month").alias("_hi"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct(*value_cols)))).alias("_by_month"),
+    )
+    months = per_book.select(*keys, "_by_month", F.explode(month_sequence(F.col("_lo"), F.col("_hi"))).alias("month"))
+    found = F.element_at(F.col("_by_month"), F.col("month"))
+    return months.select(
+        *keys,
+        "month",
+        *[F.coalesce(found[c], F.lit(0)).cast(MONEY if types[c].startswith("decimal") else types[c]).alias(c) for c in value_cols],
     )
 
 
@@ -99,18 +108,33 @@ def category_spend(ledger: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
 
 
 def category_report(ledger: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Spend, months spanned, monthly average and share of spend per category."""
+    """Spend, months spanned, monthly average and share of spend per category.
+
+    One aggregation per book and category carries the spend and the date
+    range; the book's span and total spend come from a window over those
+    few rows, so the ledger is read once.
+    """
     keys = list(keys)
-    spend = category_spend(ledger, keys)
-    months = months_in_ledger(ledger, keys).select(*keys, "months")
-    w = Window.partitionBy(*keys)
-    return spend.join(months, keys, "left").select(
+    per_category = ledger.groupBy(*keys, "category").agg(
+        F.sum(F.when(F.col("amount") < 0, F.col("amount"))).alias("_neg"),
+        F.min("date").alias("_lo"),
+        F.max("date").alias("_hi"),
+    )
+    book = Window.partitionBy(*keys)
+    spans = per_category.withColumns({"_book_lo": F.min("_lo").over(book), "_book_hi": F.max("_hi").over(book)})
+    spend = spans.filter(F.col("_neg").isNotNull()).withColumns(
+        {
+            "spend": F.abs(F.col("_neg")).cast(MONEY),
+            "months": months_spanned(F.col("_book_lo"), F.col("_book_hi")),
+        }
+    )
+    return spend.select(
         *keys,
         "category",
         "spend",
         "months",
         F.when(F.col("months") > 0, F.col("spend").cast("double") / F.col("months")).alias("average"),
-        (F.lit(100.0) * F.col("spend").cast("double") / F.sum(F.col("spend").cast("double")).over(w)).alias("share"),
+        (F.lit(100.0) * F.col("spend").cast("double") / F.sum(F.col("spend").cast("double")).over(book)).alias("share"),
     )
 
 
