@@ -56,3 +56,10 @@ def expand_schedules_for_periods(spark: SparkSession, base_dir: str) -> DataFram
     return sched.expand_for_periods(
         read_table(spark, base_dir, "schedules"), read_table(spark, base_dir, "report_periods")
     )
+
+
+def schedule_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account, month and category: the expanded schedule book against the
+    feed ledger, showing where spending departs from what was declared."""
+    expanded = sched.expand_schedule_book(read_table(spark, base_dir, "schedules"))
+    return sched.plan_vs_actual(expanded, feed_ledger(spark, base_dir))
