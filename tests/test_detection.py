@@ -94,6 +94,7 @@ LEDGER = "account_id long, posting_id long, date date, payment_party string, amo
 
 
 def test_party_groups_need_three_names(spark):
+    # Made-up spellings of one payee.
     rows = [(1, i, dt.date(2022, 1, i + 1), p, Decimal("-1"), "d", "c") for i, p in enumerate(["acme ltd", "acme ltd."])]
     two = spark.createDataFrame(rows, LEDGER)
     assert {r.group_size for r in rec.cluster_parties(two).collect()} == {1}
@@ -172,6 +173,7 @@ def test_lof_scores_match_formula(spark):
 
 
 def test_detected_schedule_fields(spark):
+    # A made-up monthly gym membership.
     rows = []
     amounts = ["-10.00", "-10.01", "-10.02", "-10.03"]
     for i, a in enumerate(amounts):

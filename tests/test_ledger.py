@@ -21,6 +21,7 @@ T = dt.datetime
 
 
 def test_current_version_and_categories(spark):
+    # Made-up feed rows: a replay, a correction, a null party and a bank label.
     rows = [
         (1, 10, D(2022, 1, 3), "Corner Market", Decimal("-5"), None, "Card", None, T(2022, 1, 3)),
         (1, 10, D(2022, 1, 3), "Corner Market", Decimal("-5"), None, "Card", None, T(2022, 1, 3)),
