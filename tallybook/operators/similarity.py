@@ -53,8 +53,12 @@ def similar_pairs(texts: DataFrame, keys: Sequence[str], k: int | str, text: str
     """
     keys = list(keys)
     kcol = F.lit(k) if isinstance(k, int) else F.col(k)
-    base = texts.select(*keys, F.col(text).alias("_t"), kcol.cast("int").alias("_k")).withColumn(
-        "_len", F.char_length("_t")
+    # Segments and probes carry a 64-bit hash of the text, not the text: the
+    # shuffle stays narrow for long strings.  Texts are joined back for the
+    # distinct candidates only; a hash shared by two texts merely adds
+    # candidates, which the distance check then settles.
+    base = texts.select(*keys, F.col(text).alias("_t"), kcol.cast("int").alias("_k")).withColumns(
+        {"_len": F.char_length("_t"), "_id": F.xxhash64(*keys, F.col("_t"))}
     )
     long_enough = F.col("_len") >= F.col("_k") + 1
 
@@ -69,7 +73,7 @@ def similar_pairs(texts: DataFrame, keys: Sequence[str], k: int | str, text: str
         F.col("_len").alias("_la"),
         "_i",
         F.when(F.col("_i") == 0, F.lit("")).otherwise(F.substring("_t", start + 1, size)).alias("_piece"),
-        F.col("_t").alias("_r"),
+        F.col("_id").alias("_rid"),
     )
 
     # Probes of every string s for each r with |s| - k <= |r| <= |s|: the
@@ -101,12 +105,15 @@ def similar_pairs(texts: DataFrame, keys: Sequence[str], k: int | str, text: str
         "_la",
         "_i",
         F.when(F.col("_i") == 0, F.lit("")).otherwise(F.substring("_t", F.col("_pos") + 1, F.col("_l"))).alias("_piece"),
-        F.col("_t").alias("_s"),
+        F.col("_id").alias("_sid"),
     )
 
+    id_pairs = segments.join(probes, keys + ["_la", "_i", "_piece"]).select(*keys, "_k", "_rid", "_sid").distinct()
+    named = base.select(*keys, "_id", "_t")
+    with_r = id_pairs.join(named.withColumnsRenamed({"_id": "_rid", "_t": "_r"}), keys + ["_rid"])
+    with_s = with_r.join(named.withColumnsRenamed({"_id": "_sid", "_t": "_s"}), keys + ["_sid"])
     candidates = (
-        segments.join(probes, keys + ["_la", "_i", "_piece"])
-        .filter(F.col("_r") != F.col("_s"))
+        with_s.filter(F.col("_r") != F.col("_s"))
         .select(*keys, "_k", F.least("_r", "_s").alias("a"), F.greatest("_r", "_s").alias("b"))
         .distinct()
     )
