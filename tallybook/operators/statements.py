@@ -195,19 +195,25 @@ def upload_date_bounds(parsed: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def statement_overlap(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """Per account: files, lines, rejected lines, ledger rows and duplicates."""
+    """Per account: files, lines, rejected lines, ledger rows and duplicates.
+
+    One pass over the parsed lines: they are first counted per account,
+    acceptance and parsed ledger key (partial aggregation before the
+    shuffle), then folded per account, where each accepted key is one
+    ledger row.
+    """
     accepted = F.col("reason").isNull()
-    per_line = parsed.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(~accepted).alias("rejected"),
-        F.min(F.when(accepted, F.col("date"))).alias("first_date"),
-        F.max(F.when(accepted, F.col("date"))).alias("last_date"),
-    )
-    kept = accepted_lines(parsed).select(*LEDGER_KEY).distinct().groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("ledger_rows")
+    per_key = parsed.groupBy("account_id", accepted.alias("_ok"), *LEDGER_KEY[1:]).agg(F.count(F.lit(1)).alias("_n"))
+    ok = F.col("_ok")
+    per_account = per_key.groupBy("account_id").agg(
+        F.sum("_n").alias("lines"),
+        F.sum(F.when(~ok, F.col("_n")).otherwise(0)).alias("rejected"),
+        F.count_if(ok).alias("ledger_rows"),
+        F.min(F.when(ok, F.col("date"))).alias("first_date"),
+        F.max(F.when(ok, F.col("date"))).alias("last_date"),
     )
     per_file = files.groupBy("account_id").agg(F.count(F.lit(1)).alias("files"))
-    out = per_file.join(per_line, "account_id", "left").join(kept, "account_id", "left")
+    out = per_file.join(per_account, "account_id", "left")
     lines = F.coalesce("lines", F.lit(0))
     rejected = F.coalesce("rejected", F.lit(0))
     rows = F.coalesce("ledger_rows", F.lit(0))
