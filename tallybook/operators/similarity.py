@@ -12,8 +12,8 @@ shorter than ``k+1`` pair with strings at most ``k`` longer through an
 equi-join on length, since every such pair may be a match.
 
 ``connected_components`` labels each vertex with the smallest vertex of
-its component by iterated min-label propagation with pointer jumping; each
-round is checkpointed to the shared folder to keep lineage short.
+its component by alternating star contractions; each round is checkpointed
+to the shared folder to keep lineage short.
 """
 
 from __future__ import annotations
@@ -125,52 +125,39 @@ def similar_pairs(texts: DataFrame, keys: Sequence[str], k: int | str, text: str
     )
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, keys: Sequence[str], max_rounds: int = 100
-) -> DataFrame:
+def _is_settled(edges: DataFrame, keys: Sequence[str]) -> bool:
+    """True once every vertex has one parent and no parent has a parent itself."""
+    ends = edges.select(*keys, F.explode(F.array(*[F.struct(F.col(c).alias("x"), F.lit(up).alias("up")) for c, up in (("v", 1), ("u", 0))])).alias("e"))
+    roles = ends.groupBy(*keys, F.col("e.x").alias("x")).agg(F.sum("e.up").alias("parents"), F.min("e.up").alias("leaf"))
+    return roles.filter((F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("leaf") == 0))).isEmpty()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Label of every vertex: the smallest vertex of its component.
 
     ``vertices`` has ``keys + ['v']`` (distinct); ``edges`` has
-    ``keys + ['a', 'b']``.  Each round takes the smallest label among a
-    vertex and its neighbours, then jumps to the label's own label, so
-    chains shrink geometrically.  A round that changes no label ends the
-    loop; exceeding ``max_rounds`` raises.
+    ``keys + ['a', 'b']``.  Alternates the large-star and small-star steps of
+    Kiveris et al. (2014), which link each vertex to the smallest one it can
+    see, until only stars are left.  The number of rounds grows with the
+    logarithm of the longest chain, not with its length, so there is no limit
+    on rounds.  Neighbours are reduced to their minimum before a shuffle and
+    joined back, never gathered, so a vertex may have any number of them.
     """
     keys = list(keys)
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    # Edges and vertices are cut from their lineage once, so rounds never
-    # recompute the similarity join that produced them.
-    both = (
-        edges.select(*keys, F.col("a").alias("v"), F.col("b").alias("u"))
-        .unionByName(edges.select(*keys, F.col("b").alias("v"), F.col("a").alias("u")))
+    ensure_checkpoint_dir(vertices.sparkSession)
+    # Each edge runs from the larger vertex v to the smaller u.
+    tree = (
+        edges.select(*keys, F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u"))
+        .filter(F.col("v") != F.col("u"))
+        .distinct()
         .checkpoint(eager=True)
     )
-    # Only vertices with an edge take part in the rounds; the others label
-    # themselves and are added back at the end.
-    linked = both.select(*keys, "v").distinct()
-    alone = vertices.select(*keys, "v").join(linked, keys + ["v"], "left_anti").select(*keys, "v", F.col("v").alias("label"))
-    labels = linked.select(*keys, "v", F.col("v").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        from_neighbours = both.join(labels.withColumnRenamed("v", "u"), keys + ["u"]).groupBy(*keys, "v").agg(
-            F.min("label").alias("nl")
-        )
-        step = labels.join(from_neighbours, keys + ["v"], "left").select(
-            *keys,
-            "v",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-        )
-        jump = step.join(
-            step.select(*keys, F.col("v").alias("label"), F.col("label").alias("ll")), keys + ["label"], "left"
-        )
-        new = jump.select(
-            *keys, "v", "old", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        # Labels only decrease, so the round settled when none moved; the
-        # test reads the checkpointed round, not its lineage.
-        done = new.filter(F.col("label") != F.col("old")).isEmpty()
-        labels = new.drop("old")
-        if done:
-            return labels.unionByName(alone).checkpoint(eager=True)
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    while not _is_settled(tree, keys):
+        # Large star: the larger neighbours of u move to the smallest vertex next to u.
+        above = tree.groupBy(*keys, F.col("v").alias("u")).agg(F.min("u").alias("m"))
+        large = tree.join(above, keys + ["u"], "left").select(*keys, "v", F.coalesce("m", "u").alias("u")).distinct()
+        # Small star: v and its smaller neighbours move to the smallest of them.
+        lowest = large.groupBy(*keys, "v").agg(F.min("u").alias("m"))
+        moved = large.join(lowest, keys + ["v"]).filter(F.col("u") != F.col("m")).select(*keys, F.col("u").alias("v"), F.col("m").alias("u"))
+        tree = lowest.withColumnRenamed("m", "u").unionByName(moved).distinct().checkpoint(eager=True)
+    return vertices.select(*keys, "v").join(tree, keys + ["v"], "left").select(*keys, "v", F.coalesce("u", "v").alias("label"))
