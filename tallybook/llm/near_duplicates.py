@@ -65,11 +65,16 @@ def fingerprints(documents: DataFrame, words_each: int = 3) -> DataFrame:
     return hashes.mapInArrow(simhash, "doc_id long, print long")
 
 
+def distances(prints: np.ndarray, one: np.int64) -> np.ndarray:
+    """Number of bits in which each of ``prints`` differs from ``one``."""
+    return np.bitwise_count((prints ^ one).view(np.uint64))  # of a signed number, numpy would count the magnitude
+
+
 def split(prints: np.ndarray, bits: int) -> tuple[np.int64, int] | None:
     """Vantage point and radius that part ``prints`` best, or None if none takes a fifth off the larger side."""
     best, found = 0.8 * len(prints), None
     for vantage in prints[:: max(1, len(prints) // 5)]:
-        within = np.cumsum(np.bincount(np.bitwise_count(prints ^ vantage), minlength=65))
+        within = np.cumsum(np.bincount(distances(prints, vantage), minlength=65))
         beyond = len(prints) - np.concatenate([np.zeros(bits, np.int64), within])[:65]
         larger = np.maximum(within, beyond)
         radius = int(larger.argmin())
@@ -83,7 +88,7 @@ def build_tree(sample: np.ndarray, bits: int, leaf: int) -> tuple | None:
     node = split(sample, bits) if len(sample) > leaf else None
     if node is None:
         return None
-    distance = np.bitwise_count(sample ^ node[0])
+    distance = distances(sample, node[0])
     near, far = sample[distance <= node[1]], sample[distance > node[1] - bits]
     return (*node, build_tree(near, bits, leaf), build_tree(far, bits, leaf))
 
@@ -94,7 +99,7 @@ def route(prints: np.ndarray, tree: tuple | None, bits: int, shard: int = 1) ->
         yield shard, prints
         return
     vantage, radius, near, far = tree
-    distance = np.bitwise_count(prints ^ vantage)
+    distance = distances(prints, vantage)
     yield from route(prints[distance <= radius], near, bits, 2 * shard)
     yield from route(prints[distance > radius - bits], far, bits, 2 * shard + 1)
 
@@ -109,7 +114,7 @@ def spanning_links(prints: np.ndarray, bits: int) -> list[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             one = reached.pop()
-            close = np.bitwise_count(rest ^ one) <= bits
+            close = distances(rest, one) <= bits
             if close.any():
                 links += [(int(one), int(other)) for other in rest[close]]
                 reached.extend(rest[close])

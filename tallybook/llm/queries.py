@@ -12,8 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import decontamination, line_dedup, near_duplicates, quality, sentencepieces
-from tallybook.sources.tables import ensure_checkpoint_dir, read_table
+from tallybook.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    secrets,
+    sentencepieces,
+    web_archives,
+)
+from tallybook.sources.tables import ensure_checkpoint_dir, new_output_dir, read_table
 
 
 def _digest(text: Column) -> Column:
@@ -77,3 +88,62 @@ def encode_pieces(spark: SparkSession, base_dir: str, model_file: str | None = N
     return sentencepieces.decode(encoded, model_file).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", _digest(F.col("text")).alias("decoded_sha256")
     )
+
+
+def find_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document, with the best notice's score."""
+    found = licenses.find_licences(read_table(spark, base_dir, "documents")).select("doc_id", "_licences")
+    places = F.col("_licences.places")
+    phrases = F.filter(places, lambda p: p["is_phrase"])
+    starts = F.transform(phrases, lambda p: p["start"])
+
+    def labels(of: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda p: p["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "_licences.n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(places).alias("labels"),
+        F.coalesce(F.array_max(F.transform(places, lambda p: p["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials of every document: counts by pattern, and all findings as ``kind:start:end``."""
+    found = secrets.find_secrets(read_table(spark, base_dir, "documents").select("doc_id", "text")).select("doc_id", "_secrets")
+    names = F.lit(list(secrets.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def of_kind(kind: int) -> Column:
+        return F.size(F.filter("_secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{secrets.KINDS[kind]}") for kind in range(3)],
+        _digest(listed(F.filter("_secrets", lambda s: s["kind"] < 3))).alias("base_sha256"),
+        listed(F.col("_secrets")).alias("spans"),
+    )
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives, repeated payloads once, and lists the records read back."""
+    path = new_output_dir(spark, "warc")
+    web_archives.write_archives(read_table(spark, base_dir, "pages"), path)
+    return web_archives.read_archives(spark, path)
+
+
+def cut_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without passages of 400 bytes that stand elsewhere too, as counts and digests."""
+    cut = repeated_passages.cut_repeats(read_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean log score of every document's words under a bigram model of all documents."""
+    return language_model.score_texts(read_table(spark, base_dir, "documents"))
