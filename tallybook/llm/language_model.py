@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.llm.storage import written
 from tallybook.llm.text import NOT_ALPHANUMERIC, let, lower_ascii, split_words
-from tallybook.sources.tables import ensure_checkpoint_dir
 
 ROW = ["id", "copy"]
 #: Stands for "no word before" in the key of a single word.
@@ -37,7 +37,7 @@ def _ngrams(documents: DataFrame) -> DataFrame:
 def ngram_values(ngrams: DataFrame, backoff: float = 0.4, min_pair_count: int = 2) -> DataFrame:
     """``before, word, value``: backoff scores of words, and gains of pairs seen ``min_pair_count`` times or more."""
     counts = ngrams.groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.filter((F.col("before") == SINGLE) | (F.col("n") >= min_pair_count)).checkpoint()
+    counts = written(counts.filter((F.col("before") == SINGLE) | (F.col("n") >= min_pair_count)), "ngram-counts")
     words = counts.filter(F.col("before") == SINGLE)
     total = words.agg(F.sum("n")).first()[0] or 1
     own = words.select("word", (F.log(F.col("n") / total) + F.log(F.lit(backoff))).alias("own"))
@@ -55,7 +55,6 @@ def score_texts(documents: DataFrame, backoff: float = 0.4, min_pair_count: int
     counts over all of ``documents``; null for a text without words, null
     texts included.  Repeated rows count repeatedly and score alike.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     keyed = documents.select("doc_id", F.coalesce(F.col("doc_id"), F.lit(-(2**63))).alias("id"), F.xxhash64("text").alias("copy"), "text")
     ngrams = _ngrams(keyed)
     is_word = (F.col("before") == SINGLE).cast("long")
