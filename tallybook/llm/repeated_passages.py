@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.tasks import ship_by_value
-from tallybook.sources.tables import ensure_checkpoint_dir
+from tallybook.llm.storage import written
 
 ANCHOR_SHARE = 0.625
 #: Bytes hashed at once; longer texts are hashed in overlapping segments.
@@ -113,9 +113,10 @@ def find_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([*same, *map(_signed, found)], [*ROW, "lo", "n", "anchor", "whole"])
 
     every = documents.filter(F.octet_length("text") >= length).mapInArrow(list_runs, "id long, copy long, lo long, n long, anchor long, whole long")
-    shared = every.join(_repeated(every.select("anchor", F.lit(1).alias("one")), ["anchor"], "one"), "anchor").checkpoint()
+    shared = written(every.join(_repeated(every.select("anchor", F.lit(1).alias("one")), ["anchor"], "one"), "anchor"), "shared-runs")
     # Equal runs: all their windows repeat, and one of them stands for all in the comparison that follows.
-    kinds = shared.groupBy("anchor", "n", "whole").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct(*ROW, "lo")).alias("example")).checkpoint()
+    kinds = shared.groupBy("anchor", "n", "whole").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct(*ROW, "lo")).alias("example"))
+    kinds = written(kinds, "kinds-of-runs")
     whole = shared.join(kinds.filter("times > 1").select("anchor", "n", "whole"), ["anchor", "n", "whole"]).select(*ROW, "lo", "n")
     # An anchor whose runs are all equal leaves nothing open.
     open_anchors = kinds.groupBy("anchor").agg(F.min("times").alias("fewest")).filter("fewest = 1").select("anchor")
@@ -134,7 +135,8 @@ def find_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                     weight = pa.repeat(pa.scalar(run["weight"], pa.int64()), len(at))
                     yield pa.RecordBatch.from_arrays([*same, _signed(at + run["lo"]), weight, _signed(hasher.hashes(sums, at, at + length))], [*ROW, "lo", "weight", "hash"])
 
-    windows = documents.join(wanted, ROW).select(*ROW, "text", "runs").mapInArrow(list_windows, "id long, copy long, lo long, weight long, hash long").checkpoint()
+    examples = documents.join(wanted, ROW).select(*ROW, "text", "runs")
+    windows = written(examples.mapInArrow(list_windows, "id long, copy long, lo long, weight long, hash long"), "windows")
     single = windows.filter("weight = 1").join(_repeated(windows, ["hash"], "weight"), "hash").select(*ROW, "lo", F.lit(1).cast("long").alias("n"))
     return whole.unionByName(single)
 
@@ -149,7 +151,6 @@ def cut_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     other's text.
     """
     ship_by_value(__name__)
-    ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.coalesce(F.col("doc_id"), F.lit(-(2**63))).alias("id"), F.xxhash64("text").alias("copy"), "text", "doc_id")
     covered = find_repeats(texts.select(*ROW, "text"), length).groupBy(*ROW).agg(F.collect_set(F.struct("lo", "n")).alias("repeats"))
 
