@@ -123,3 +123,14 @@ def period_summary(ledger: DataFrame, periods: DataFrame) -> DataFrame:
         F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         *[F.coalesce(c, F.lit(0)).cast(MONEY).alias(c) for c in ("income", "payments", "internal", "net")],
     )
+
+
+def savings_rate(summary: DataFrame) -> DataFrame:
+    """Share of each month's income that moved to the holder's own savings, in percent.
+
+    ``saved`` is negative when money was taken back; without income there is
+    no rate.
+    """
+    saved = (-F.col("internal")).cast(MONEY)
+    rate = F.when(F.col("income") != 0, F.lit(100) * saved.cast("double") / F.col("income").cast("double"))
+    return summary.select("account_id", "month", "income", saved.alias("saved"), rate.alias("rate"))

@@ -36,18 +36,10 @@ def sort_ledger(ledger: DataFrame, order: Sequence[str], columns: Sequence[str])
 def page_ledger(ledger: DataFrame, page: int = 0, size: int = 20, order_col: str = "posting_id") -> DataFrame:
     """Rows of one page of each account's statement table in (date, ``order_col``) order.
 
-    Per-day row counts (small) locate the days a page can reach; only those
-    days' rows are ranked, partitioned by account and day.
+    The bound on the row number lets Spark cut every account to its first
+    ``(page + 1) * size`` rows before the shuffle, so a large account is no
+    heavier than a small one.
     """
-    lo, hi = page * size + 1, (page + 1) * size
-    days = ledger.groupBy("account_id", "date").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("account_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    reach = days.filter((F.col("_before") < hi) & (F.col("_before") + F.col("_n") >= lo)).select(
-        "account_id", "date", "_before"
-    )
-    within = Window.partitionBy("account_id", "date").orderBy(order_col)
-    ranked = ledger.join(reach, ["account_id", "date"]).withColumn(
-        "position", (F.col("_before") + F.row_number().over(within)).cast("int")
-    )
-    return ranked.filter((F.col("position") >= lo) & (F.col("position") <= hi)).drop("_before")
+    own = Window.partitionBy("account_id").orderBy("date", order_col)
+    ranked = ledger.withColumn("position", F.row_number().over(own))
+    return ranked.filter((F.col("position") <= (page + 1) * size) & (F.col("position") > page * size))

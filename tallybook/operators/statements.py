@@ -15,10 +15,11 @@ banks, and lines of one file share one compiled pattern.
 
 from __future__ import annotations
 
+import datetime
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.columns import MONEY
@@ -61,8 +62,8 @@ def profile_parameters(profiles: DataFrame) -> DataFrame:
     unsupported = F.regexp_replace(fmt, "%[dmYy]", "").contains("%") | (pos_d == 0) | (pos_m == 0) | (pos_y == 0)
     date_regex = F.when(
         unsupported, F.raise_error(F.concat(F.lit("unsupported date format: "), fmt))
-    ).otherwise(F.concat(F.lit("^"), regex, F.lit("$")))
-    amount_regex = F.concat(F.lit(r"^-?\d+(\Q"), F.col("decimal_mark"), F.lit(r"\E\d{1,2})?$"))
+    ).otherwise(F.concat(F.lit("^"), regex, F.lit(r"\z")))
+    amount_regex = F.concat(F.lit(r"^-?\d+(\Q"), F.col("decimal_mark"), F.lit(r"\E\d{1,2})?\z"))
     return profiles.select(
         "profile_id",
         *[F.col(c) for c in MAPPED.values()],
@@ -235,3 +236,23 @@ def monthly_category_net(ledger: DataFrame) -> DataFrame:
         .groupBy("account_id", "month", "category")
         .agg(F.sum("amount").cast(MONEY).alias("net"))
     )
+
+
+def coverage_gaps(files: DataFrame, span_end: datetime.date = datetime.date(2024, 12, 31)) -> DataFrame:
+    """Stretches of days that none of an account's accepted files covers.
+
+    Looks at the days from the account's first file to ``span_end``.  Files
+    that end before they start are ignored; files not named ``.csv`` are
+    refused on upload and cover nothing, but do mark the account's start.
+    The window runs over an account's files, not over its rows.
+    """
+    usable = files.filter(F.col("covers_from") <= F.least("covers_to", F.lit(span_end)))
+    starts = usable.groupBy("account_id").agg(F.min("covers_from").alias("start"))
+    # The day before the first and the day after the last count as covered, so that gaps at both ends are found.
+    days = F.explode(F.array(F.date_sub("start", 1), F.date_add(F.lit(span_end), 1))).alias("covers_from")
+    ends = starts.select("account_id", days).withColumn("covers_to", F.col("covers_from"))
+    covered = usable.filter(F.col("file_name").endswith(".csv")).select("account_id", "covers_from", "covers_to").unionByName(ends)
+    before = Window.partitionBy("account_id").orderBy("covers_from", "covers_to").rowsBetween(Window.unboundedPreceding, -1)
+    gap_from = F.date_add(F.max("covers_to").over(before), 1)
+    gaps = covered.select("account_id", gap_from.alias("gap_from"), F.date_sub("covers_from", 1).alias("gap_to"))
+    return gaps.filter(F.col("gap_from") <= F.col("gap_to")).withColumn("days", F.datediff("gap_to", "gap_from") + 1)

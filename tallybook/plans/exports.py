@@ -38,7 +38,8 @@ def ingest_statement_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_output_dir(spark, "statement_ledger")
     st.statement_rejects(parsed).write.parquet(f"{out}/rejects")
     ledger = st.statement_ledger(parsed, read_table(spark, base_dir, "accounts"), rules)
-    st.with_booking_month(ledger).repartition("booking_month").write.partitionBy("booking_month").parquet(f"{out}/ledger")
+    # Rebalancing gathers a month's rows in few files, but splits a month too large for one task.
+    st.with_booking_month(ledger).hint("rebalance", "booking_month").write.partitionBy("booking_month").parquet(f"{out}/ledger")
     parsed.unpersist()
     return spark.read.parquet(f"{out}/ledger").select(*st.LEDGER_KEY, "category")
 
@@ -53,3 +54,7 @@ def statement_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exports_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return st.monthly_category_net(exports_ledger(spark, base_dir))
+
+
+def statement_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return st.coverage_gaps(read_table(spark, base_dir, "statement_files"))

@@ -188,6 +188,10 @@ def monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return balances.monthly_summary(feed_ledger(spark, base_dir))
 
 
+def savings_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return balances.savings_rate(monthly_summary(spark, base_dir))
+
+
 def validate_rule_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return check_rules(read_table(spark, base_dir, "category_rules"))
 

@@ -3,7 +3,7 @@
 bounds AS (
     SELECT account_id, min(date) AS lo, max(date) AS hi FROM ledger GROUP BY account_id
     UNION ALL
-    SELECT account_id, min(first_date), max(CASE WHEN one_off THEN first_date ELSE last_date END) FROM valid GROUP BY account_id
+    SELECT account_id, min(first_date), max(greatest(last_date, CASE WHEN one_off THEN first_date END)) FROM valid GROUP BY account_id
 ),
 periods AS (
     SELECT account_id, min(lo) AS period_start, CAST(max(hi) + INTERVAL 1 DAY AS DATE) AS period_end

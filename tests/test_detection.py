@@ -190,3 +190,16 @@ def test_detected_schedule_fields(spark):
     assert note.frequency == "every 1 months starting from 2022-01-03"
     assert note.note.startswith("Stddev of interval is +/- ")
     assert note.note.endswith("Last transaction description:\nmembership 3[...]")
+
+
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    from tallybook.operators import similarity
+
+    rounds = []
+    settled = similarity._is_settled
+    monkeypatch.setattr(similarity, "_is_settled", lambda *args: rounds.append(1) or settled(*args))
+    chain = spark.createDataFrame([(f"n{i:04}", f"n{i + 1:04}") for i in range(999)], "a string, b string")
+    names = spark.createDataFrame([(f"n{i:04}",) for i in range(1000)] + [("other",)], "v string")
+    labels = {r.v: r.label for r in connected_components(names, chain, []).collect()}
+    assert set(labels.values()) == {"n0000", "other"} and len(labels) == 1001
+    assert len(rounds) <= 12

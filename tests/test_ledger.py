@@ -147,3 +147,11 @@ def test_periods(spark):
     assert got[2].rows == 1 and got[3].rows == 0 and got[4].net == Decimal("0.00")
     inside = sorted((r.period_id, r.posting_id) for r in balances.filter_period(ledger_df, periods).collect())
     assert inside == [(1, 0), (1, 1), (1, 2), (2, 1)]
+
+
+def test_savings_rate(spark):
+    month = D(2024, 1, 1)
+    rows = [(1, month, Decimal("2000.00"), Decimal("-300.00")), (2, month, Decimal("0.00"), Decimal("50.00")), (3, month, Decimal("100.00"), Decimal("25.00"))]
+    summary = spark.createDataFrame(rows, "account_id long, month date, income decimal(18,2), internal decimal(18,2)")
+    got = {r.account_id: (r.saved, r.rate) for r in balances.savings_rate(summary).collect()}
+    assert got == {1: (Decimal("300.00"), 15.0), 2: (Decimal("-50.00"), None), 3: (Decimal("-25.00"), -25.0)}

@@ -40,12 +40,14 @@ def test_example_export(spark):
         (2, 1, 7, ["-1,00", "31.02.2022", "x", "y", "z"], 1, "feb.csv", reordered),
         (2, 2, 7, ["1.234,56", "01.02.2022", "x", "y", "z"], 1, "feb.csv", reordered),
         (2, 3, 7, ["-9,99", "02.02.2022", "Kiosk", "Karte", "Zeitung"], 1, "feb.csv", reordered),
+        (2, 4, 7, ["-9,99", "03.02.2022\n", "x", "y", "z"], 1, "feb.csv", reordered),
+        (2, 5, 7, ["-9,99\n", "03.02.2022", "x", "y", "z"], 1, "feb.csv", reordered),
         (3, 1, 7, ["03.01.2022", "Nordwerk AG", "Gutschrift", "GEHALT Januar", "2500,00"], 1, "old.txt", HEADER[:5]),
         (3, 2, 7, ["03.01.2022", "Nordwerk AG"], 1, "old.csv", HEADER[:5]),
     ]
     parsed = st.parse_lines(spark.createDataFrame(lines, LINES), _profiles(spark)).persist()
     reasons = {(r.file_id, r.line_no): r.reason for r in st.statement_rejects(parsed).collect()}
-    assert reasons == {(2, 1): "bad_date", (2, 2): "bad_amount", (3, 1): "file_name", (3, 2): "missing_cell"}
+    assert reasons == {(2, 1): "bad_date", (2, 2): "bad_amount", (2, 4): "bad_date", (2, 5): "bad_amount", (3, 1): "file_name", (3, 2): "missing_cell"}
     accounts = spark.createDataFrame([(7, 1)], "account_id long, rule_set_id long")
     rules = [Rule(1, 1, "Salary", '{"description": ["gehalt"]}')]
     ledger = st.statement_ledger(parsed, accounts, rules).collect()
@@ -113,3 +115,23 @@ def test_overlap_counts_add_up(spark, odd_dir):
     assert (overlap["duplicates"] >= 0).all()
     assert int(overlap["ledger_rows"].sum()) == st.accepted_lines(parsed).select(*st.LEDGER_KEY).distinct().count()
     assert isinstance(overlap, pd.DataFrame)
+
+
+def test_coverage_gaps(spark):
+    D = dt.date
+    files = [
+        (1, "a.csv", D(2024, 1, 10), D(2024, 3, 31)),
+        (1, "nested.csv", D(2024, 2, 1), D(2024, 2, 10)),
+        (1, "next day.csv", D(2024, 4, 1), D(2024, 4, 30)),
+        (1, "later.csv", D(2024, 6, 1), D(2024, 12, 30)),
+        (1, "reversed.csv", D(2024, 5, 30), D(2024, 5, 1)),
+        (2, "refused.txt", D(2024, 11, 1), D(2024, 12, 31)),
+        (3, "all.csv", D(2024, 12, 1), D(2025, 1, 31)),
+        (4, "after.csv", D(2025, 1, 1), D(2025, 1, 31)),
+    ]
+    frame = spark.createDataFrame(files, "account_id long, file_name string, covers_from date, covers_to date")
+    assert {tuple(r) for r in st.coverage_gaps(frame).collect()} == {
+        (1, D(2024, 5, 1), D(2024, 5, 31), 31),
+        (1, D(2024, 12, 31), D(2024, 12, 31), 1),
+        (2, D(2024, 11, 1), D(2024, 12, 31), 61),
+    }
