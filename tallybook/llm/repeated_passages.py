@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.tasks import ship_by_value
@@ -94,8 +94,9 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).astype(np.uint64).view(np.int64))
 
 
-def _repeated(rows: DataFrame, keys: list[str], weight: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum(weight).alias("times")).filter("times > 1").select(*keys)
+def _repeated(rows: DataFrame, key: str, weight: Column) -> DataFrame:
+    """Values of ``key`` seen more than once.  Written first, so that Spark may split a frequent one when it is joined."""
+    return written(rows.groupBy(key).agg(F.sum(weight).alias("times")).filter("times > 1").select(key), f"repeated-{key}")
 
 
 def find_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
@@ -113,7 +114,7 @@ def find_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([*same, *map(_signed, found)], [*ROW, "lo", "n", "anchor", "whole"])
 
     every = documents.filter(F.octet_length("text") >= length).mapInArrow(list_runs, "id long, copy long, lo long, n long, anchor long, whole long")
-    shared = written(every.join(_repeated(every.select("anchor", F.lit(1).alias("one")), ["anchor"], "one"), "anchor"), "shared-runs")
+    shared = written(every.join(_repeated(every, "anchor", F.lit(1)), "anchor"), "shared-runs")
     # Equal runs: all their windows repeat, and one of them stands for all in the comparison that follows.
     kinds = shared.groupBy("anchor", "n", "whole").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct(*ROW, "lo")).alias("example"))
     kinds = written(kinds, "kinds-of-runs")
@@ -137,7 +138,7 @@ def find_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
 
     examples = documents.join(wanted, ROW).select(*ROW, "text", "runs")
     windows = written(examples.mapInArrow(list_windows, "id long, copy long, lo long, weight long, hash long"), "windows")
-    single = windows.filter("weight = 1").join(_repeated(windows, ["hash"], "weight"), "hash").select(*ROW, "lo", F.lit(1).cast("long").alias("n"))
+    single = windows.filter("weight = 1").join(_repeated(windows, "hash", F.col("weight")), "hash").select(*ROW, "lo", F.lit(1).cast("long").alias("n"))
     return whole.unionByName(single)
 
 
