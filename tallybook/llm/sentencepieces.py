@@ -17,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -160,8 +161,9 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(SparkFiles.get(name))
         for batch in batches:
-            for part in _portions(batch, [len(ids) if ids.is_valid else 0 for ids in batch.column(1)]):
-                texts = [pieces.decode(ids or []) for ids in part.column(1).to_pylist()]
+            for part in _portions(batch, np.diff(batch.column(1).offsets.to_numpy()).tolist()):
+                ids, ends = part.column(1).values.to_numpy(), part.column(1).offsets.to_numpy()
+                texts = [pieces.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "token_ids", "text"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids array<int>, text string")
