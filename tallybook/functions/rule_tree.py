@@ -10,8 +10,9 @@ keyword ``""`` always does.  ``and`` needs all of its entries (empty: true),
 alone, else an ``or`` key decides alone, else the fields are ORed.  A rule
 that is invalid anywhere in its tree never matches.
 
-The tree walk is plain Python on small configuration values; it runs on the
-driver to build a Column and inside ``mapInPandas`` to validate rule tables.
+The tree walk is plain Python on one rule at a time.  It runs on the
+executors for rule tables, and on the driver for a single rule given as an
+argument, which becomes a Column.
 """
 
 from __future__ import annotations
@@ -119,6 +120,13 @@ def _operator(op: str, obj: dict) -> Node:
     return Node(op, children=children)
 
 
+def postfix(node: Node) -> list[dict]:
+    """The nodes of a tree as rows, children before their parent."""
+    below = [row for child in node.children for row in postfix(child)]
+    place = RULE_FIELDS.index(node.name) if node.op == "field" else None
+    return [*below, {"op": node.op, "field": place, "keywords": list(node.keywords), "children": len(node.children)}]
+
+
 def balanced(cols: Sequence[Column], combine: Callable[[Column, Column], Column]) -> Column:
     """Combine many Columns as a balanced tree, keeping expression depth low."""
     items = list(cols)

@@ -134,3 +134,23 @@ def savings_rate(summary: DataFrame) -> DataFrame:
     saved = (-F.col("internal")).cast(MONEY)
     rate = F.when(F.col("income") != 0, F.lit(100) * saved.cast("double") / F.col("income").cast("double"))
     return summary.select("account_id", "month", "income", saved.alias("saved"), rate.alias("rate"))
+
+
+def reconcile_balances(ledger: DataFrame, stated: DataFrame) -> DataFrame:
+    """Each stated balance beside the one expected from the account's opening balance and ledger.
+
+    The first stated balance of an account opens it.  ``new_difference`` is
+    what the difference gained since the previous stated balance; anything
+    but zero marks that stretch as missing or doubling a booking.  The
+    windows run over daily sums and stated balances, never over ledger rows.
+    """
+    days = ledger.groupBy("account_id", F.col("date").alias("as_of")).agg(F.sum("amount").alias("_flow"))
+    balances = stated.select("balance_id", "account_id", "as_of", "balance", F.lit(True).alias("_stated"))
+    so_far = Window.partitionBy("account_id").orderBy("as_of", F.col("_stated").asc_nulls_first(), "balance_id").rowsBetween(Window.unboundedPreceding, 0)
+    summed = balances.unionByName(days, allowMissingColumns=True).withColumn("_total", F.coalesce(F.sum("_flow").over(so_far), F.lit(0)))
+    in_order = Window.partitionBy("account_id").orderBy("as_of", "balance_id")
+    opening = F.first(F.col("balance") - F.col("_total")).over(in_order)
+    expected = summed.filter("_stated").withColumn("expected", (opening + F.col("_total")).cast(MONEY))
+    compared = expected.withColumn("difference", (F.col("balance") - F.col("expected")).cast(MONEY))
+    change = (F.col("difference") - F.lag("difference").over(in_order)).cast(MONEY)
+    return compared.select("balance_id", "account_id", "as_of", "balance", "expected", "difference", change.alias("new_difference"))

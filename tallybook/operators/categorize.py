@@ -1,89 +1,93 @@
 """Ordered keyword categorisation: first matching rule wins.
 
-The rule table is configuration: a few rules per rule set.  It is read to
-the driver once, behind a size check, and compiled into one ``CASE`` Column
-per rule set, so categorising runs inside whole-stage codegen with no join,
-no shuffle and no Python on the rows.
+Rules stay a table.  Each one is parsed on the executors into a list of tree
+nodes, the rules of a set are gathered in order, and rows meet their rule
+set in a join.  Array functions then evaluate the rules on each row, so no
+row is paired with keywords and the plan is the same for any number of rules.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import RULE_FIELDS, UNKNOWN_INCOME, UNKNOWN_PAYMENT
-from tallybook.functions.rule_tree import compile_rule
+from tallybook.functions import rule_tree
+from tallybook.functions.rule_tree import build_tree, postfix
+from tallybook.functions.tasks import ship_by_value
 
-# Upper bound on rule rows compiled into one expression.
-MAX_RULES = 20_000
+ship_by_value(__name__, rule_tree.__name__)
 
+RULE_COLUMNS = ["rule_set_id", "position", "category"]
+NODES = pa.list_(pa.struct({"op": pa.string(), "field": pa.int32(), "keywords": pa.list_(pa.string()), "children": pa.int32()}))
 
-@dataclass(frozen=True)
-class Rule:
-    rule_set_id: int
-    position: int
-    category: str
-    rule: str
 
+def distinct_rules(rules: DataFrame) -> DataFrame:
+    return rules.select(*RULE_COLUMNS, "rule").dropDuplicates(["rule_set_id", "position"])
 
-def collect_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
-    """The distinct rules, ordered by rule set and position, size-checked."""
-    rows = (
-        rules.select("rule_set_id", "position", "category", "rule")
-        .dropDuplicates(["rule_set_id", "position"])
-        .limit(max_rules + 1)
-        .collect()
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        trees = [build_tree(text) for text in batch.column("rule").to_pylist()]
+        nodes = pa.array([None if tree is None else postfix(tree) for tree in trees], NODES)
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in RULE_COLUMNS), nodes], [*RULE_COLUMNS, "nodes"])
+
+
+def rule_sets(rules: DataFrame) -> DataFrame:
+    """``rule_set_id, _rules``: the valid rules of each set in the order they are tried."""
+    parsed = distinct_rules(rules).select(F.col("rule_set_id").cast("long"), F.col("position").cast("int"), "category", "rule").mapInArrow(
+        _parse,
+        "rule_set_id long, position int, category string, "
+        "nodes array<struct<op: string, field: int, keywords: array<string>, children: int>>",
     )
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table holds more than {max_rules} rules; split it into batches")
-    out = [Rule(int(r[0]), int(r[1]), r[2], r[3]) for r in rows]
-    return sorted(out, key=lambda r: (r.rule_set_id, r.position))
+    # Keywords are lower-cased by Spark, which maps every letter as it does in the rows' texts.
+    nodes = F.transform("nodes", lambda n: n.withField("keywords", F.transform(n["keywords"], F.lower))).alias("nodes")
+    rule = F.struct("position", "category", nodes)
+    return parsed.filter("nodes IS NOT NULL").groupBy("rule_set_id").agg(F.sort_array(F.collect_list(rule)).alias("_rules"))
 
 
-def lowered_fields(prefix: str = "_lc_") -> dict[str, Column]:
-    return {f: F.col(prefix + f) for f in RULE_FIELDS}
+def _holds(rule: Column, texts: Column) -> Column:
+    """Whether a rule holds for the lower-cased ``texts``: each node takes its children's values off a stack."""
 
+    def step(stack: Column, node: Column) -> Column:
+        rest = F.size(stack) - node["children"]
+        values = F.slice(stack, rest + 1, node["children"])
+        value = (
+            F.when(node["op"] == "field", F.exists(node["keywords"], lambda k: F.get(texts, node["field"]).contains(k)))
+            .when(node["op"] == "and", F.forall(values, lambda v: v))
+            .otherwise(F.exists(values, lambda v: v))
+        )
+        return F.concat(F.slice(stack, F.lit(1), rest), F.array(value))
 
-def with_lowered_fields(df: DataFrame, prefix: str = "_lc_") -> DataFrame:
-    """Adds lower-cased copies of the rule fields (null reads as '')."""
-    return df.withColumns({prefix + f: F.lower(F.coalesce(F.col(f), F.lit(""))) for f in RULE_FIELDS})
+    return F.get(F.aggregate(rule["nodes"], F.array().cast("array<boolean>"), step), F.lit(0))
 
 
-def drop_lowered_fields(df: DataFrame, prefix: str = "_lc_") -> DataFrame:
-    return df.drop(*[prefix + f for f in RULE_FIELDS])
+def _with_texts(body: Callable[[Column], Column]) -> Column:
+    """``body`` of the row's lower-cased rule fields, which are computed once."""
+    texts = F.array(*[F.lower(F.coalesce(F.col(f), F.lit(""))) for f in RULE_FIELDS])
+    return F.get(F.transform(F.array(texts), body), F.lit(0))
 
 
-def rule_match_columns(rules: list[Rule], prefix: str = "_lc_") -> dict[tuple[int, int], Column]:
-    fields = lowered_fields(prefix)
-    return {(r.rule_set_id, r.position): compile_rule(r.rule, fields) for r in rules}
+def lowered_fields(prefix: str = "_lc_") -> dict[str, Column]:
+    return {f: F.col(prefix + f) for f in RULE_FIELDS}
 
 
-def _by_set(rules: list[Rule]) -> dict[int, list[Rule]]:
-    by_set: dict[int, list[Rule]] = {}
-    for r in rules:
-        by_set.setdefault(r.rule_set_id, []).append(r)
-    return by_set
+def with_lowered_fields(df: DataFrame, prefix: str = "_lc_") -> DataFrame:
+    """Adds lower-cased copies of the rule fields (null reads as '')."""
+    return df.withColumns({prefix + f: F.lower(F.coalesce(F.col(f), F.lit(""))) for f in RULE_FIELDS})
 
 
-def _first_match_chain(rules: list[Rule], rule_set: Column, value, prefix: str = "_lc_") -> Column:
-    matches = rule_match_columns(rules, prefix)
-    outer = None
-    for set_id, members in _by_set(rules).items():
-        chain = None
-        for r in members:
-            cond = matches[(r.rule_set_id, r.position)]
-            chain = F.when(cond, value(r)) if chain is None else chain.when(cond, value(r))
-        branch_cond = rule_set == F.lit(set_id)
-        outer = F.when(branch_cond, chain) if outer is None else outer.when(branch_cond, chain)
-    return outer
+def first_match() -> Column:
+    """Category of the first of the row's ``_rules`` that holds, else null."""
 
+    def first(texts: Column) -> Column:
+        none = F.lit(None).cast("string")
+        return F.aggregate("_rules", none, lambda found, rule: F.coalesce(found, F.when(_holds(rule, texts), rule["category"])))
 
-def first_match(rules: list[Rule], rule_set: Column, prefix: str = "_lc_") -> Column:
-    """Category of the first matching rule of the row's rule set, else null."""
-    chain = _first_match_chain(rules, rule_set, lambda r: F.lit(r.category), prefix)
-    return chain if chain is not None else F.lit(None).cast("string")
+    return _with_texts(first)
 
 
 def fallback_category(amount: Column) -> Column:
@@ -93,67 +97,33 @@ def fallback_category(amount: Column) -> Column:
 
 def categorize(
     df: DataFrame,
-    rules: list[Rule],
+    rules: DataFrame,
     rule_set_col: str = "rule_set_id",
     keep_existing: str | None = None,
     out_col: str = "category",
 ) -> DataFrame:
     """Labels each row with its rule set's first matching category.
 
-    ``keep_existing`` names a column whose non-null value is kept as is ('' too).
-    Unmatched rows fall back on the sign of ``amount``.
+    ``rules`` has ``rule_set_id, position, category, rule``; there may be any
+    number of them.  ``keep_existing`` names a column whose non-null value is
+    kept as is ('' too).  Unmatched rows fall back on the sign of ``amount``.
     """
-    work = with_lowered_fields(df)
-    label = F.coalesce(first_match(rules, F.col(rule_set_col)), fallback_category(F.col("amount")))
+    sets = rule_sets(rules).withColumnRenamed("rule_set_id", rule_set_col)
+    label = F.coalesce(first_match(), fallback_category(F.col("amount")))
     if keep_existing is not None:
         label = F.coalesce(F.col(keep_existing), label)
-    return drop_lowered_fields(work.withColumn(out_col, label))
+    return df.join(sets, rule_set_col, "left").withColumn(out_col, label).drop("_rules")
 
 
-def rule_hits(df: DataFrame, rules: list[Rule], rule_set_col: str = "rule_set_id") -> DataFrame:
+def rule_hits(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: rows of its rule set that it matches, and rows it wins by order.
 
-    One partial aggregation grouped by rule set gives all counts at once; the
-    result is unpivoted to one row per rule.  ``df`` carries the rule fields
-    and ``rule_set_col``.
+    ``df`` carries the rule fields and ``rule_set_id``.  Each row yields only
+    the positions of the rules it matches, counted before the shuffle.
     """
-    spark = df.sparkSession
-    by_set = _by_set(rules)
-    slots = spark.createDataFrame(
-        [(r.rule_set_id, slot, r.position, r.category) for members in by_set.values() for slot, r in enumerate(members)],
-        "rule_set_id long, slot int, position int, category string",
-    )
-    width = max((len(m) for m in by_set.values()), default=0)
-    if width == 0:
-        return slots.select("rule_set_id", "position", "category", F.lit(0).cast("long").alias("matched"), F.lit(0).cast("long").alias("won"))
-    matches = rule_match_columns(rules)
-    work = with_lowered_fields(df).withColumn(
-        "_first", _first_match_chain(rules, F.col(rule_set_col), lambda r: F.lit(r.position))
-    )
-    aggs = []
-    for slot in range(width):
-        matched = None
-        position = None
-        for set_id, members in by_set.items():
-            if slot < len(members):
-                r = members[slot]
-                in_set = F.col(rule_set_col) == F.lit(set_id)
-                m = matches[(r.rule_set_id, r.position)]
-                matched = F.when(in_set, m) if matched is None else matched.when(in_set, m)
-                position = F.when(in_set, F.lit(r.position)) if position is None else position.when(in_set, F.lit(r.position))
-        aggs.append(F.count_if(F.coalesce(matched, F.lit(False))).alias(f"m{slot}"))
-        aggs.append(F.count_if(F.coalesce(F.col("_first") == position, F.lit(False))).alias(f"w{slot}"))
-    counts = work.groupBy(rule_set_col).agg(*aggs)
-    stacked = counts.select(
-        F.col(rule_set_col).cast("long").alias("rule_set_id"),
-        F.explode(
-            F.array(*[F.struct(F.lit(s).alias("slot"), F.col(f"m{s}").alias("matched"), F.col(f"w{s}").alias("won")) for s in range(width)])
-        ).alias("c"),
-    ).select("rule_set_id", "c.slot", "c.matched", "c.won")
-    return slots.join(stacked, ["rule_set_id", "slot"], "left").select(
-        "rule_set_id",
-        "position",
-        "category",
-        F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
-        F.coalesce("won", F.lit(0)).cast("long").alias("won"),
+    holding = _with_texts(lambda texts: F.transform(F.filter("_rules", lambda r: _holds(r, texts)), lambda r: r["position"]))
+    hits = df.join(rule_sets(rules), "rule_set_id").select("rule_set_id", F.posexplode(holding).alias("before", "position"))
+    counts = hits.groupBy("rule_set_id", "position").agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.col("before") == 0).alias("won"))
+    return distinct_rules(rules).join(counts, ["rule_set_id", "position"], "left").select(
+        *RULE_COLUMNS, F.coalesce("matched", F.lit(0)).alias("matched"), F.coalesce("won", F.lit(0)).alias("won")
     )

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import INTERNAL_CATEGORY
-from tallybook.operators.categorize import Rule, categorize
+from tallybook.operators.categorize import categorize
 from tallybook.sources.postings import current_postings
 
 LEDGER_VIEW = ("account_id", "posting_id", "date", "payment_party", "amount", "description", "category")
 
 
-def ledger_from_postings(postings: DataFrame, accounts: DataFrame, rules: list[Rule]) -> DataFrame:
+def ledger_from_postings(postings: DataFrame, accounts: DataFrame, rules: DataFrame) -> DataFrame:
     """One categorised row per current posting.
 
     The bank's own category is kept when present ('' included); otherwise the
@@ -36,27 +38,31 @@ def ledger_from_postings(postings: DataFrame, accounts: DataFrame, rules: list[R
     )
 
 
-def is_internal(category: Column | None = None) -> Column:
-    """True for transfers between the holder's own accounts; null category is not internal."""
+def is_internal(category: Column | None = None, categories: Sequence[str] | Column = (INTERNAL_CATEGORY,)) -> Column:
+    """True for transfers between the holder's own accounts; null category is not internal.
+
+    ``categories`` are the names that mark them, or an array column with each row's own.
+    """
     c = F.col("category") if category is None else category
-    return F.coalesce(c == F.lit(INTERNAL_CATEGORY), F.lit(False))
+    marked = F.array_contains(categories, c) if isinstance(categories, Column) else c.isin(list(categories))
+    return F.coalesce(marked, F.lit(False))
 
 
-def exclude_internal(ledger: DataFrame) -> DataFrame:
-    return ledger.filter(~is_internal())
+def exclude_internal(ledger: DataFrame, categories: Sequence[str] | Column = (INTERNAL_CATEGORY,)) -> DataFrame:
+    return ledger.filter(~is_internal(categories=categories))
 
 
-def only_internal(ledger: DataFrame) -> DataFrame:
-    return ledger.filter(is_internal())
+def only_internal(ledger: DataFrame, categories: Sequence[str] | Column = (INTERNAL_CATEGORY,)) -> DataFrame:
+    return ledger.filter(is_internal(categories=categories))
 
 
-def payments(ledger: DataFrame) -> DataFrame:
+def payments(ledger: DataFrame, categories: Sequence[str] | Column = (INTERNAL_CATEGORY,)) -> DataFrame:
     """Non-internal spending rows, amounts made positive."""
-    return exclude_internal(ledger).filter(F.col("amount") < 0).withColumn("amount", -F.col("amount"))
+    return exclude_internal(ledger, categories).filter(F.col("amount") < 0).withColumn("amount", -F.col("amount"))
 
 
-def income(ledger: DataFrame) -> DataFrame:
-    return exclude_internal(ledger).filter(F.col("amount") > 0)
+def income(ledger: DataFrame, categories: Sequence[str] | Column = (INTERNAL_CATEGORY,)) -> DataFrame:
+    return exclude_internal(ledger, categories).filter(F.col("amount") > 0)
 
 
 def search_ledger(

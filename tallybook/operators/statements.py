@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallybook.columns import MONEY
 from tallybook.functions.dates import month_start
-from tallybook.operators.categorize import Rule, categorize
+from tallybook.operators.categorize import categorize
 
 MAPPED = {
     "date": "col_date",
@@ -168,7 +168,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select("file_id", "line_no", *LEDGER_KEY)
 
 
-def statement_ledger(parsed: DataFrame, accounts: DataFrame, rules: list[Rule]) -> DataFrame:
+def statement_ledger(parsed: DataFrame, accounts: DataFrame, rules: DataFrame) -> DataFrame:
     """One categorised row per distinct accepted (account, date, party, type,
     description, amount); identical lines of overlapping exports count once."""
     distinct = accepted_lines(parsed).select(*LEDGER_KEY).distinct()

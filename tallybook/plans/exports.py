@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.functions.csv_records import csv_lines
 from tallybook.operators import statements as st
-from tallybook.operators.categorize import collect_rules
 from tallybook.sources.tables import new_output_dir, read_table
 
 
@@ -22,7 +22,7 @@ def parsed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exports_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """The de-duplicated, categorised ledger of all exports (not written)."""
-    rules = collect_rules(read_table(spark, base_dir, "category_rules"))
+    rules = read_table(spark, base_dir, "category_rules")
     return st.statement_ledger(parsed_lines(spark, base_dir), read_table(spark, base_dir, "accounts"), rules)
 
 
@@ -33,11 +33,20 @@ def statement_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_statement_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantines rejected lines, writes the ledger partitioned by booking
     month, and returns the written ledger."""
-    rules = collect_rules(read_table(spark, base_dir, "category_rules"))
-    parsed = parsed_lines(spark, base_dir).persist()
+    return _write_ledger(spark, base_dir, parsed_lines(spark, base_dir))
+
+
+def ingest_csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same from ``csv_uploads``, whose rows hold whole CSV files as text."""
+    uploads = read_table(spark, base_dir, "csv_uploads").withColumnRenamed("upload_id", "file_id")
+    return _write_ledger(spark, base_dir, st.parse_lines(csv_lines(uploads), read_table(spark, base_dir, "statement_profiles")))
+
+
+def _write_ledger(spark: SparkSession, base_dir: str, parsed: DataFrame) -> DataFrame:
+    parsed = parsed.persist()
     out = new_output_dir(spark, "statement_ledger")
     st.statement_rejects(parsed).write.parquet(f"{out}/rejects")
-    ledger = st.statement_ledger(parsed, read_table(spark, base_dir, "accounts"), rules)
+    ledger = st.statement_ledger(parsed, read_table(spark, base_dir, "accounts"), read_table(spark, base_dir, "category_rules"))
     # Rebalancing gathers a month's rows in few files, but splits a month too large for one task.
     st.with_booking_month(ledger).hint("rebalance", "booking_month").write.partitionBy("booking_month").parquet(f"{out}/ledger")
     parsed.unpersist()

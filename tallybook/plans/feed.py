@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.functions.rule_tree import compile_rule
-from tallybook.operators import balances, ledger as ledger_ops, ordering, reports
-from tallybook.operators.categorize import collect_rules, rule_hits as count_rule_hits, with_lowered_fields, lowered_fields
+from tallybook.operators import balances, households, ledger as ledger_ops, ordering, reports
+from tallybook.operators.categorize import rule_hits as count_rule_hits, with_lowered_fields, lowered_fields
 from tallybook.operators.rule_checks import validate_rule_set as check_rules
 from tallybook.sources.postings import arrival_day, current_postings, merge_postings
 from tallybook.sources.tables import new_output_dir, read_table
@@ -25,7 +25,7 @@ LEDGER_VIEW = list(ledger_ops.LEDGER_VIEW)
 
 def feed_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """The categorised ledger of the current postings (not written)."""
-    rules = collect_rules(read_table(spark, base_dir, "category_rules"))
+    rules = read_table(spark, base_dir, "category_rules")
     return ledger_ops.ledger_from_postings(
         read_table(spark, base_dir, "postings"), read_table(spark, base_dir, "accounts"), rules
     )
@@ -82,7 +82,7 @@ def page_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches and first-match wins of every rule over the current postings."""
-    rules = collect_rules(read_table(spark, base_dir, "category_rules"))
+    rules = read_table(spark, base_dir, "category_rules")
     current = current_postings(read_table(spark, base_dir, "postings"))
     rows = current.join(read_table(spark, base_dir, "accounts").select("account_id", "rule_set_id"), "account_id")
     return count_rule_hits(rows, rules)
@@ -192,6 +192,14 @@ def savings_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return balances.savings_rate(monthly_summary(spark, base_dir))
 
 
+def household_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return households.household_monthly_summary(feed_ledger(spark, base_dir), read_table(spark, base_dir, "account_settings"))
+
+
+def balance_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return balances.reconcile_balances(feed_ledger(spark, base_dir), read_table(spark, base_dir, "stated_balances"))
+
+
 def validate_rule_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return check_rules(read_table(spark, base_dir, "category_rules"))
 

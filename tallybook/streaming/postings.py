@@ -28,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallybook.columns import MONEY
 from tallybook.functions.tasks import ship_by_value
-from tallybook.operators.categorize import Rule, categorize
+from tallybook.operators.categorize import categorize
 from tallybook.sources.postings import POSTING_COLUMNS, current_postings
 
 ship_by_value(__name__)
@@ -98,7 +98,7 @@ def _category_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def start_monthly_category_net(
-    stream: DataFrame, accounts: DataFrame, rules: list[Rule], table_dir: str, checkpoint_dir: str
+    stream: DataFrame, accounts: DataFrame, rules: DataFrame, table_dir: str, checkpoint_dir: str
 ) -> StreamingQuery:
     """Appends signed (account, month, category) deltas for every newer posting version.
 

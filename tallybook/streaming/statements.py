@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.operators import statements as st
-from tallybook.operators.categorize import Rule, categorize
+from tallybook.operators.categorize import categorize
 
 UPLOAD_SCHEMA = (
     "file_id long, line_no int, account_id long, cells array<string>, profile_id long, "
@@ -38,7 +38,7 @@ def start_statement_ingest(
     uploads: DataFrame,
     profiles: DataFrame,
     accounts: DataFrame,
-    rules: list[Rule],
+    rules: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
 ) -> list[StreamingQuery]:

@@ -8,10 +8,11 @@ from decimal import Decimal
 import pandas as pd
 
 from tallybook.operators import balances, ledger as ledger_ops, ordering, reports
-from tallybook.operators.categorize import Rule
 from tallybook.plans import feed
 from tallybook.sources.tables import read_table
 
+RULES = "rule_set_id long, position int, category string, rule string"
+
 POSTINGS = (
     "posting_id long, account_id long, booked_on date, payment_party string, amount decimal(18,2), "
     "description string, type_of_transfer string, category string, arrived_at timestamp"
@@ -32,7 +33,7 @@ def test_current_version_and_categories(spark):
     ]
     postings = spark.createDataFrame(rows, POSTINGS)
     accounts = spark.createDataFrame([(10, 1), (11, 2)], "account_id long, rule_set_id long")
-    rules = [Rule(1, 1, "Food", '{"payment_party": ["market"]}')]
+    rules = spark.createDataFrame([(1, 1, "Food", '{"payment_party": ["market"]}')], RULES)
     got = {r.posting_id: r for r in ledger_ops.ledger_from_postings(postings, accounts, rules).collect()}
     assert len(got) == 4
     assert (got[1].amount, got[1].description, got[1].category) == (Decimal("-6.00"), "fixed", "Food")

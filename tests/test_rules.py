@@ -9,10 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallybook.functions.rule_tree import matches, problems
-from tallybook.operators.categorize import Rule, categorize, with_lowered_fields, lowered_fields
+from tallybook.operators.categorize import categorize, rule_hits, with_lowered_fields, lowered_fields
 from tallybook.functions.rule_tree import compile_rule
 from tallybook.operators.rule_checks import validate_rule_set
 
+RULES = "rule_set_id long, position int, category string, rule string"
+
 RECORD = {"payment_party": "Corner Shop", "description": "Fuel and snacks", "type_of_transfer": "Card"}
 
 CASES = [
@@ -47,6 +49,23 @@ def test_rule_cases_in_spark(spark):
     assert _eval_on_record(spark, rules) == [expected for _, expected in CASES]
 
 
+def test_rule_cases_in_a_table(spark):
+    rules = spark.createDataFrame([(1, i, "x", json.dumps(rule)) for i, (rule, _) in enumerate(CASES)] + [(2, 0, "x", "{}"), (1, 99, "x", None)], RULES)
+    rows = spark.createDataFrame([RECORD, RECORD]).withColumn("rule_set_id", F.lit(1))
+    hits = {(r.rule_set_id, r.position): (r.matched, r.won) for r in rule_hits(rows, rules).collect()}
+    assert hits == {(1, i): (2 * holds, 2 * (i == 0)) for i, (_, holds) in enumerate(CASES)} | {(2, 0): (0, 0), (1, 99): (0, 0)}
+
+
+def test_rule_tables_have_no_size_limit(spark):
+    numbers = spark.range(50_000).withColumn("name", F.concat(F.lit("party "), "id", F.lit(".")))
+    rule = F.to_json(F.struct(F.array("name").alias("payment_party")))
+    rules = numbers.select(F.lit(1).cast("long").alias("rule_set_id"), F.col("id").cast("int").alias("position"), F.col("name").alias("category"), rule.alias("rule"))
+    parties = spark.createDataFrame([(f"PARTY {i}.", "", "", 1, -1) for i in (0, 31_234, 49_999, 50_000)], "payment_party string, description string, type_of_transfer string, rule_set_id long, amount int")
+    assert {r.payment_party: r.category for r in categorize(parties, rules).collect()} == {
+        "PARTY 0.": "party 0.", "PARTY 31234.": "party 31234.", "PARTY 49999.": "party 49999.", "PARTY 50000.": "Unknown Payment"
+    }
+
+
 def test_rule_cases_in_python():
     for rule, expected in CASES:
         assert matches(json.dumps(rule), RECORD) is expected, rule
@@ -89,9 +108,9 @@ def test_validate_rule_set_table(spark):
 
 def test_first_match_wins_and_fallbacks(spark):
     rules = [
-        Rule(1, 1, "Fuel", '{"description": ["fuel"]}'),
-        Rule(1, 2, "Shop", '{"payment_party": ["shop"]}'),
-        Rule(2, 1, "Other", '{"payment_party": ["shop"]}'),
+        (1, 1, "Fuel", '{"description": ["fuel"]}'),
+        (1, 2, "Shop", '{"payment_party": ["shop"]}'),
+        (2, 1, "Other", '{"payment_party": ["shop"]}'),
     ]
     rows = [
         (1, "Corner Shop", "Fuel", "Card", 1, -10.0, None),
@@ -106,7 +125,7 @@ def test_first_match_wins_and_fallbacks(spark):
     df = spark.createDataFrame(
         rows, "id int, payment_party string, description string, type_of_transfer string, rule_set_id long, amount double, bank string"
     )
-    got = dict(categorize(df, rules, keep_existing="bank").select("id", "category").collect())
+    got = dict(categorize(df, spark.createDataFrame(rules, RULES), keep_existing="bank").select("id", "category").collect())
     assert got == {
         1: "Fuel",
         2: "Shop",

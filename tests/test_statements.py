@@ -10,9 +10,10 @@ from decimal import Decimal
 import pandas as pd
 
 from tallybook.operators import statements as st
-from tallybook.operators.categorize import Rule
 from tallybook.sources.tables import read_table
 
+RULES = "rule_set_id long, position int, category string, rule string"
+
 PROFILES = "profile_id long, bank_label string, date_format string, decimal_mark string, col_date string, col_party string, col_type string, col_description string, col_amount string, extra_columns array<string>"
 LINES = "file_id long, line_no int, account_id long, cells array<string>, profile_id long, file_name string, header array<string>"
 
@@ -49,7 +50,7 @@ def test_example_export(spark):
     reasons = {(r.file_id, r.line_no): r.reason for r in st.statement_rejects(parsed).collect()}
     assert reasons == {(2, 1): "bad_date", (2, 2): "bad_amount", (2, 4): "bad_date", (2, 5): "bad_amount", (3, 1): "file_name", (3, 2): "missing_cell"}
     accounts = spark.createDataFrame([(7, 1)], "account_id long, rule_set_id long")
-    rules = [Rule(1, 1, "Salary", '{"description": ["gehalt"]}')]
+    rules = spark.createDataFrame([(1, 1, "Salary", '{"description": ["gehalt"]}')], RULES)
     ledger = st.statement_ledger(parsed, accounts, rules).collect()
     jan_and_march = [r for r in ledger if r.date.month != 2]
     assert len(jan_and_march) == 3

@@ -8,12 +8,13 @@ import uuid
 from decimal import Decimal
 
 from tallybook.operators import reports
-from tallybook.operators.categorize import Rule
 from tallybook.operators.ledger import ledger_from_postings
 from tallybook.sources.postings import current_postings
 from tallybook.sources.tables import shared_dir
 from tallybook.streaming import postings as feed_stream
 
+RULES = "rule_set_id long, position int, category string, rule string"
+
 D, T = dt.date, dt.datetime
 
 # Made-up feed: a replay, a correction arriving in the second batch and a
@@ -39,7 +40,7 @@ def test_stream_results_equal_batch_results(spark):
     root = os.path.join(shared_dir(spark), "stream-test", uuid.uuid4().hex)
     inbox = os.path.join(root, "inbox")
     accounts = spark.createDataFrame([(10, 1)], "account_id long, rule_set_id long")
-    rules = [Rule(1, 1, "Food", '{"payment_party": ["market"]}')]
+    rules = spark.createDataFrame([(1, 1, "Food", '{"payment_party": ["market"]}')], RULES)
     for step, rows in enumerate([BATCH_1, BATCH_2]):
         _write(spark, rows, inbox, f"batch{step}")
         stream = feed_stream.read_posting_stream(spark, os.path.join(inbox, "*"))
