@@ -1,51 +1,125 @@
-"""Scoring texts with a bigram model counted over the corpus, as joins.
+"""Scoring texts with a bigram model counted over the corpus.
 
 The model is stupid backoff (Brants et al., 2007): a word scores
 c(before, word) / c(before) if that pair was seen often enough, else a fixed
-factor times the word's own share of the corpus.  In logarithms, a text's
-score is the sum of its words' backoff scores plus what each known pair
-gains over backing off, so one table of values by n-gram is joined to the
-exploded n-grams and summed per document.
+factor times the word's own share of the corpus.
+
+The counts are a table of n-gram hashes, split by hash value.  Texts are
+packed into blocks of about two million words, and a block sends each of its
+different n-grams there once, with its count.  So frequent n-grams make no
+hot group, and far fewer bytes are shuffled than with a row for each word.
+The corpus-wide counts come back to the block, which sums the scores of each
+document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.tasks import ship_by_value
+from tallybook.llm.decontamination import normalised
 from tallybook.llm.storage import written
-from tallybook.llm.text import NOT_ALPHANUMERIC, let, lower_ascii, split_words
 
-ROW = ["id", "copy"]
-#: Stands for "no word before" in the key of a single word.
-SINGLE = 0
+ship_by_value(__name__)
+
+#: Most words of a block, unless one text has more, and about as many different n-grams in a part of the count table.
+BLOCK_WORDS = 2_000_000
+BLOCK = "block string, doc_ids array<string>, lengths array<int>, n_words long, words binary, vocabulary binary"
+SLICE = "block string, part long, ngrams binary, counts binary"
+#: Odd factors that tell a word, a word as the first of a pair, and a pair apart when hashes are combined.
+AS_CONTEXT, AS_FIRST = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+#: Stands before the first word of each text.
+OPENING = np.uint64(xxhash.xxh3_64_intdigest(b""))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as bytes, with bytes of equal weight side by side, since the high ones compress well."""
+    return values.reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def unpack(data: bytes, dtype: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+
+
+def _block(doc_ids: list[str | None], lengths: list[int], words: list[bytes]) -> pd.DataFrame:
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    vocabulary = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
+    row = (uuid.uuid4().hex, doc_ids, lengths, len(words), pack(coded.indices.to_numpy()), pack(vocabulary))
+    return pd.DataFrame([row], columns=["block", "doc_ids", "lengths", "n_words", "words", "vocabulary"])
+
+
+def pack_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks of whole texts: each word as its number in the block's own vocabulary of hashes."""
+    doc_ids, lengths, words = [], [], []
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            own = normalised(text).split()
+            if words and len(words) + len(own) > BLOCK_WORDS:
+                yield _block(doc_ids, lengths, words)
+                doc_ids, lengths, words = [], [], []
+            doc_ids.append(doc_id)
+            lengths.append(len(own))
+            words += own
+    if doc_ids:
+        yield _block(doc_ids, lengths, words)
+
+
+def ngrams(lengths: np.ndarray, words: bytes, vocabulary: bytes) -> np.ndarray:
+    """Hashes of each word, of the word before it as a context, and of the pair: three runs of equal length."""
+    hashes = unpack(vocabulary, np.uint64)[unpack(words, np.int32)]
+    before = np.roll(hashes, 1)
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = OPENING
+    return np.concatenate([hashes, before * AS_CONTEXT, before * AS_FIRST + hashes])
+
+
+def count_blocks(n_parts: int):
+    """Counts each block's n-grams and cuts them by hash value into ``n_parts`` parts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                found, counts = np.unique(ngrams(np.asarray(row.lengths), row.words, row.vocabulary), return_counts=True)
+                part = (found >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
+                parts, starts = np.unique(part, return_index=True)
+                slices = zip(parts.astype(np.int64), np.split(found, starts[1:]), np.split(counts.astype(np.int32), starts[1:]))
+                yield pd.DataFrame([(row.block, p, pack(f), pack(c)) for p, f, c in slices], columns=["block", "part", "ngrams", "counts"])
 
+    return count
 
-def _ngrams(documents: DataFrame) -> DataFrame:
-    """Each word's hash with that of the word before it, and once on its own."""
 
-    def grams(words: Column) -> Column:
-        def at(word: Column, i: Column) -> Column:
-            before = F.xxhash64(F.coalesce(F.get(words, i - 1), F.lit("")))  # "" opens every text
-            return F.array(*[F.struct(a.cast("long").alias("before"), F.xxhash64(word).alias("word")) for a in (F.lit(SINGLE), before)])
+def add_counts(slices: pd.DataFrame) -> pd.DataFrame:
+    """One part of the count table: every block's slice of it, with counts over all blocks."""
+    found = [unpack(n, np.uint64) for n in slices["ngrams"]]
+    distinct, places = np.unique(np.concatenate(found), return_inverse=True)
+    totals = np.bincount(places, np.concatenate([unpack(c, np.int32) for c in slices["counts"]])).astype(np.int64)
+    ends = np.cumsum([len(n) for n in found])[:-1]
+    return slices[["block", "part"]].assign(counts=[pack(t) for t in np.split(totals[places], ends)])
 
-        return F.flatten(F.transform(words, at))
 
-    return documents.select(*ROW, F.explode(let(split_words(lower_ascii(F.col("text")), NOT_ALPHANUMERIC), grams)).alias("g")).select(*ROW, "g.*")
+def score_blocks(n_total: int, backoff: float, min_pair_count: int):
+    """Sums the scores of each document of a block, given the corpus-wide counts of the block's n-grams."""
 
+    def score(blocks: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        row = next(blocks.itertuples(index=False))
+        lengths = np.asarray(row.lengths)
+        if not row.n_words:
+            return pd.DataFrame({"doc_id": row.doc_ids, "n_words": lengths, "total": 0.0})
+        places = np.unique(ngrams(lengths, row.words, row.vocabulary), return_inverse=True)[1]
+        totals = np.concatenate([unpack(c, np.int64) for c in counts.sort_values("part")["counts"]])
+        word, context, pair = totals[places].reshape(3, -1)
+        logs = np.log(np.where(pair >= min_pair_count, pair / context, backoff * word / n_total))
+        document = np.repeat(np.arange(len(lengths)), lengths)
+        return pd.DataFrame({"doc_id": row.doc_ids, "n_words": lengths, "total": np.bincount(document, logs, len(lengths))})
 
-def ngram_values(ngrams: DataFrame, backoff: float = 0.4, min_pair_count: int = 2) -> DataFrame:
-    """``before, word, value``: backoff scores of words, and gains of pairs seen ``min_pair_count`` times or more."""
-    counts = ngrams.groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
-    counts = written(counts.filter((F.col("before") == SINGLE) | (F.col("n") >= min_pair_count)), "ngram-counts")
-    words = counts.filter(F.col("before") == SINGLE)
-    total = words.agg(F.sum("n")).first()[0] or 1
-    own = words.select("word", (F.log(F.col("n") / total) + F.log(F.lit(backoff))).alias("own"))
-    pairs = counts.filter(F.col("before") != SINGLE)
-    # How often a word goes before another; the opening mark stands before the first word of each text.
-    contexts = ngrams.filter(F.col("before") != SINGLE).groupBy("before").agg(F.count(F.lit(1)).alias("n_before"))
-    gains = pairs.join(contexts, "before").join(own, "word").select("before", "word", (F.log(F.col("n") / F.col("n_before")) - F.col("own")).alias("value"))
-    return own.select(F.lit(SINGLE).cast("long").alias("before"), "word", F.col("own").alias("value")).unionByName(gains)
+    return score
 
 
 def score_texts(documents: DataFrame, backoff: float = 0.4, min_pair_count: int = 2) -> DataFrame:
@@ -54,12 +128,15 @@ def score_texts(documents: DataFrame, backoff: float = 0.4, min_pair_count: int
     ``log_score`` is the mean natural logarithm of the words' scores under
     counts over all of ``documents``; null for a text without words, null
     texts included.  Repeated rows count repeatedly and score alike.
+    N-grams are told apart by 64-bit hashes.
     """
-    keyed = documents.select("doc_id", F.coalesce(F.col("doc_id"), F.lit(-(2**63))).alias("id"), F.xxhash64("text").alias("copy"), "text")
-    ngrams = _ngrams(keyed)
-    is_word = (F.col("before") == SINGLE).cast("long")
-    sums = ngrams.join(ngram_values(ngrams, backoff, min_pair_count), ["before", "word"]).groupBy(*ROW).agg(
-        F.sum(is_word).alias("rows"), F.sum("value").alias("total")
+    texts = documents.select(F.col("doc_id").cast("string"), "text")
+    blocks = written(texts.mapInPandas(pack_texts, BLOCK), "text-blocks")
+    n_total = blocks.agg(F.sum("n_words")).first()[0] or 0
+    slices = blocks.select("block", "lengths", "words", "vocabulary").mapInPandas(count_blocks(n_total // BLOCK_WORDS + 1), SLICE)
+    counts = slices.groupBy("part").applyInPandas(add_counts, "block string, part long, counts binary")
+    scored = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInPandas(
+        score_blocks(n_total, backoff, min_pair_count), "doc_id string, n_words long, total double"
     )
-    n_words = F.size(split_words(lower_ascii(F.col("text")), NOT_ALPHANUMERIC)).cast("long").alias("n_words")
-    return keyed.select("doc_id", *ROW, n_words).join(sums, ROW, "left").select("doc_id", "n_words", (F.col("total") / F.col("rows")).alias("log_score"))
+    mean = F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words"))
+    return scored.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType).alias("doc_id"), "n_words", mean.alias("log_score"))
