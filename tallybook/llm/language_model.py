@@ -5,7 +5,7 @@ c(before, word) / c(before) if that pair was seen often enough, else a fixed
 factor times the word's own share of the corpus.
 
 The counts are a table of n-gram hashes, split by hash value.  Texts are
-packed into blocks of about two million words, and a block sends each of its
+packed into blocks of about a million words, and a block sends each of its
 different n-grams there once, with its count.  So frequent n-grams make no
 hot group, and far fewer bytes are shuffled than with a row for each word.
 The corpus-wide counts come back to the block, which sums the scores of each
@@ -31,9 +31,9 @@ from tallybook.llm.storage import written
 ship_by_value(__name__)
 
 #: Most words of a block, unless one text has more, and about as many different n-grams in a part of the count table.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 BLOCK = "block string, doc_ids array<string>, lengths array<int>, n_words long, words binary, vocabulary binary"
-SLICE = "block string, part long, ngrams binary, counts binary"
+SLICE = "block string, part long, steps binary, counts binary"
 #: Odd factors that tell a word, a word as the first of a pair, and a pair apart when hashes are combined.
 AS_CONTEXT, AS_FIRST = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Stands before the first word of each text.
@@ -72,32 +72,42 @@ def pack_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _block(doc_ids, lengths, words)
 
 
-def ngrams(lengths: np.ndarray, words: bytes, vocabulary: bytes) -> np.ndarray:
-    """Hashes of each word, of the word before it as a context, and of the pair: three runs of equal length."""
-    hashes = unpack(vocabulary, np.uint64)[unpack(words, np.int32)]
-    before = np.roll(hashes, 1)
-    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = OPENING
-    return np.concatenate([hashes, before * AS_CONTEXT, before * AS_FIRST + hashes])
+def ngrams(lengths: np.ndarray, words: bytes, vocabulary: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's n-grams in order of their hashes, with their counts, and where each word finds its own three.
+
+    The three are the word, the word before it as a context, and the pair.
+    """
+    hashes = np.append(unpack(vocabulary, np.uint64), OPENING)
+    word = unpack(words, np.int32)
+    before = np.roll(word, 1)
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = len(hashes) - 1
+    pairs, pair, n_pairs = np.unique(hashes[before] * AS_FIRST + hashes[word], return_inverse=True, return_counts=True)
+    found = np.concatenate([hashes, hashes * AS_CONTEXT, pairs])
+    counts = np.concatenate([np.bincount(word, minlength=len(hashes)), np.bincount(before, minlength=len(hashes)), n_pairs])
+    order = np.argsort(found)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return found[order], counts[order], place[np.stack([word, before + len(hashes), pair + 2 * len(hashes)])]
 
 
 def count_blocks(n_parts: int):
-    """Counts each block's n-grams and cuts them by hash value into ``n_parts`` parts."""
+    """Counts each block's n-grams and cuts them by hash value into ``n_parts`` parts, each hash as its step from the last."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                found, counts = np.unique(ngrams(np.asarray(row.lengths), row.words, row.vocabulary), return_counts=True)
+                found, counts, _ = ngrams(np.asarray(row.lengths), row.words, row.vocabulary)
                 part = (found >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
                 parts, starts = np.unique(part, return_index=True)
                 slices = zip(parts.astype(np.int64), np.split(found, starts[1:]), np.split(counts.astype(np.int32), starts[1:]))
-                yield pd.DataFrame([(row.block, p, pack(f), pack(c)) for p, f, c in slices], columns=["block", "part", "ngrams", "counts"])
+                yield pd.DataFrame([(row.block, p, pack(np.diff(f, prepend=np.uint64(0))), pack(c)) for p, f, c in slices], columns=["block", "part", "steps", "counts"])
 
     return count
 
 
 def add_counts(slices: pd.DataFrame) -> pd.DataFrame:
     """One part of the count table: every block's slice of it, with counts over all blocks."""
-    found = [unpack(n, np.uint64) for n in slices["ngrams"]]
+    found = [np.cumsum(unpack(steps, np.uint64)) for steps in slices["steps"]]
     distinct, places = np.unique(np.concatenate(found), return_inverse=True)
     totals = np.bincount(places, np.concatenate([unpack(c, np.int32) for c in slices["counts"]])).astype(np.int64)
     ends = np.cumsum([len(n) for n in found])[:-1]
@@ -112,9 +122,9 @@ def score_blocks(n_total: int, backoff: float, min_pair_count: int):
         lengths = np.asarray(row.lengths)
         if not row.n_words:
             return pd.DataFrame({"doc_id": row.doc_ids, "n_words": lengths, "total": 0.0})
-        places = np.unique(ngrams(lengths, row.words, row.vocabulary), return_inverse=True)[1]
+        places = ngrams(lengths, row.words, row.vocabulary)[2]
         totals = np.concatenate([unpack(c, np.int64) for c in counts.sort_values("part")["counts"]])
-        word, context, pair = totals[places].reshape(3, -1)
+        word, context, pair = totals[places]
         logs = np.log(np.where(pair >= min_pair_count, pair / context, backoff * word / n_total))
         document = np.repeat(np.arange(len(lengths)), lengths)
         return pd.DataFrame({"doc_id": row.doc_ids, "n_words": lengths, "total": np.bincount(document, logs, len(lengths))})

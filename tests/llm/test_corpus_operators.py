@@ -143,7 +143,7 @@ def test_pieces_match_the_library(documents, texts):
     assert [(r.doc_id, r.token_ids, r.text) for r in rows] == [(i, model.encode(t or ""), t or "") for i, t in texts]
 
 
-@pytest.mark.parametrize("block_words", [50, 2_000_000])
+@pytest.mark.parametrize("block_words", [50, 1_000_000])
 def test_language_model(documents, nothing, texts, block_words, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_WORDS", block_words)
     singles, pairs, before = Counter(), Counter(), Counter()
