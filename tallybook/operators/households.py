@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.columns import MONEY
 from tallybook.operators.ledger import is_internal
+from tallybook.operators.recurring import SERIES_KEYS, detected_schedules, find_series
 from tallybook.operators.reports import fill_months, with_month
 
 
@@ -29,3 +32,16 @@ def household_monthly_summary(ledger: DataFrame, settings: DataFrame) -> DataFra
         *[F.coalesce(F.sum(value), F.lit(0)).cast(MONEY).alias(name) for name, value in sums.items()], F.count(F.lit(1)).alias("rows")
     )
     return fill_months(totals, ["household_id"], [*sums, "rows"])
+
+
+def household_recurring(ledger: DataFrame, settings: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Recurring payments of each household, whichever of its accounts pays them.
+
+    A payment moved to another account stays one series; ``accounts`` says how
+    many accounts a series touches.  Accounts without a household are left out.
+    """
+    members = settings.filter("household_id IS NOT NULL").select("account_id", "household_id").distinct()
+    book = ledger.join(members, "account_id").withColumnsRenamed({"account_id": "member_id", "household_id": "account_id"})
+    series_rows, verdicts = find_series(book.persist(), order)
+    members_of = series_rows.groupBy(*SERIES_KEYS).agg(F.count_distinct("member_id").cast("int").alias("accounts"))
+    return detected_schedules(series_rows, verdicts, order).join(members_of, SERIES_KEYS).withColumnRenamed("account_id", "household_id")

@@ -238,15 +238,36 @@ def detected_schedules(series_rows: DataFrame, verdicts: DataFrame, order: Seque
     )
 
 
-def detect_recurring(ledger: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The whole pipeline over a ledger with ``account_id``, ``date``,
-    ``payment_party``, ``description``, ``amount``, ``category`` and ``order``."""
-    groups = cluster_parties(ledger)
-    grouped = attach_party_group(ledger, groups).persist()
+def find_series(ledger: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ledger's rows with their party group and series, and the verdict on each series.
+
+    The ledger has ``account_id``, ``date``, ``payment_party``,
+    ``description``, ``amount``, ``category`` and ``order``.
+    """
+    grouped = attach_party_group(ledger, cluster_parties(ledger)).persist()
     series_rows = cluster_descriptions(grouped).persist()
-    gaps = payment_gaps(series_rows, order)
-    verdicts = regular_series(gap_outliers(gaps, order))
-    return detected_schedules(series_rows, verdicts, order)
+    return series_rows, regular_series(gap_outliers(payment_gaps(series_rows, order), order))
+
+
+def detect_recurring(ledger: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The schedules behind a ledger's regular series."""
+    return detected_schedules(*find_series(ledger, order), order)
+
+
+def price_changes(series_rows: DataFrame, verdicts: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows of regular series whose amount differs from the row before, with the change in percent.
+
+    The change compares sizes, so dearer payments and higher salaries are
+    both positive; it is null after an amount of zero.
+    """
+    rows = series_rows.join(verdicts.filter("regular").select(*SERIES_KEYS), SERIES_KEYS)
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("date", *order)
+    changed = rows.withColumn("previous_amount", F.lag("amount").over(w)).filter("amount <> previous_amount")
+    before, now = (F.abs(c).cast("double") for c in ("previous_amount", "amount"))
+    return changed.select(
+        *SERIES_KEYS, *order, "date", "payment_party", "previous_amount", "amount",
+        F.when(before != 0, 100 * (now - before) / before).alias("change_percent"),
+    )
 
 
 def describe_detected(detected: DataFrame) -> DataFrame:

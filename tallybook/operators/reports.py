@@ -218,3 +218,25 @@ def uncategorized_parties(ledger: DataFrame) -> DataFrame:
             F.max("date").alias("last_date"),
         )
     )
+
+
+def suggest_categories(ledger: DataFrame, merchants: DataFrame) -> DataFrame:
+    """For each uncategorised party, the category that most rows of its merchant carry in any account.
+
+    ``merchants`` gives each party name its ``group_label``.  Ties go to the
+    first category in code-point order; a merchant without any categorised
+    row gets no suggestion.
+    """
+    known = ledger.filter(~F.col("category").isin("", UNKNOWN_INCOME, UNKNOWN_PAYMENT))
+    merchant_of = merchants.select("payment_party", F.col("group_label").alias("merchant"))
+    by_party = known.groupBy("payment_party", "category").agg(F.count(F.lit(1)).alias("n"))
+    by_category = by_party.join(merchant_of, "payment_party").groupBy("merchant", "category").agg(F.sum("n").alias("n"))
+    best = by_category.groupBy("merchant").agg(
+        F.min_by("category", F.struct(-F.col("n"), "category")).alias("suggestion"), F.max("n").alias("votes"), F.sum("n").alias("all_votes")
+    )
+    open_parties = uncategorized_parties(ledger).select("account_id", "payment_party")
+    return (
+        open_parties.join(merchant_of, "payment_party")
+        .join(best, "merchant", "left")
+        .select("account_id", "payment_party", "merchant", "suggestion", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("votes", "all_votes")])
+    )

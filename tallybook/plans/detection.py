@@ -11,11 +11,11 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.operators import recurring as rec
+from tallybook.operators import households, recurring as rec, reports
 from tallybook.operators.schedules import step_dates
 from tallybook.plans.exports import exports_ledger
 from tallybook.plans.feed import feed_ledger
-from tallybook.sources.tables import new_output_dir
+from tallybook.sources.tables import new_output_dir, read_table
 
 FEED_ORDER = ["posting_id"]
 # Export rows have no id: rows of one date are ordered by these columns.
@@ -81,6 +81,22 @@ def detect_recurring_from_exports(spark: SparkSession, base_dir: str) -> DataFra
     return rec.detect_recurring(exports_ledger(spark, base_dir).persist(), EXPORT_ORDER)
 
 
+def household_recurring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurring payments of accounts looked after together, read as one book."""
+    return households.household_recurring(feed_ledger(spark, base_dir), read_table(spark, base_dir, "account_settings"), FEED_ORDER)
+
+
+def recurring_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When a recurring payment changed its amount, and by how much."""
+    return rec.price_changes(*rec.find_series(feed_ledger(spark, base_dir).persist(), FEED_ORDER), FEED_ORDER)
+
+
+def suggest_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A category for each uncategorised party, from how all accounts categorise the merchant."""
+    ledger = feed_ledger(spark, base_dir).persist()
+    return reports.suggest_categories(ledger, rec.cluster_parties(ledger, keys=[]))
+
+
 def describe_detected_schedules(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.describe_detected(detected_from_feed(spark, base_dir))
 

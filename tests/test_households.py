@@ -9,7 +9,9 @@ from decimal import Decimal
 
 from tallybook.functions.csv_records import csv_lines
 from tallybook.operators.balances import reconcile_balances
-from tallybook.operators.households import household_monthly_summary
+from tallybook.operators.households import household_monthly_summary, household_recurring
+from tallybook.operators.recurring import find_series, price_changes
+from tallybook.operators.reports import suggest_categories
 from tallybook.plans import exports
 from tallybook.sources.tables import read_table
 
@@ -31,6 +33,38 @@ def test_household_months(spark):
     ]
 
 
+def _subscription(spark):
+    """A monthly payment that moves from account 1 to account 2 and becomes dearer, and one of an account on its own."""
+    rows = [(i, 1 + (i > 4), D(2024, i, 3), "Film Club", "member fee", M("-8.00") if i < 7 else M("-10.00"), "Fun") for i in range(1, 10)]
+    rows += [(20 + i, 3, D(2024, i, 9), "Gym", "fee", M("-20.00"), "Sport") for i in range(1, 6)]
+    return spark.createDataFrame(rows, "posting_id long, account_id long, date date, payment_party string, description string, amount decimal(18,2), category string")
+
+
+def test_household_series_spans_accounts(spark):
+    settings = spark.createDataFrame([(1, 9), (2, 9), (3, None)], "account_id long, household_id long")
+    got = household_recurring(_subscription(spark), settings, ["posting_id"]).collect()
+    assert [(r.household_id, r.payment_party, r.first_date, r.amount, r.interval_months, r.samples, r.accounts) for r in got] == [
+        (9, "Film Club", D(2024, 1, 3), M("-8.00"), 1, 9, 2)
+    ]
+
+
+def test_price_changes(spark):
+    got = price_changes(*find_series(_subscription(spark), ["posting_id"]), ["posting_id"]).collect()
+    assert [(r.account_id, r.posting_id, r.date, r.previous_amount, r.amount, r.change_percent) for r in got] == [
+        (2, 7, D(2024, 7, 3), M("-8.00"), M("-10.00"), 25.0)
+    ]
+
+
+def test_category_suggestions(spark):
+    parties = [(1, "Bakery 1", "Food"), (1, "Bakery 2", "Treats"), (2, "Bakery 2", "Food"), (2, "Bakery 3", ""), (3, "Bakery 3", "Unknown Payment"), (3, "Kiosk", "Unknown Payment"),
+               (4, "Tie", "b"), (4, "Tie", "a"), (5, "Tie", "Unknown Income")]
+    ledger = spark.createDataFrame([(a, p, c, D(2024, 1, 1), M("-1.00")) for a, p, c in parties], "account_id long, payment_party string, category string, date date, amount decimal(18,2)")
+    merchants = spark.createDataFrame([("Bakery 1", "Bakery 1"), ("Bakery 2", "Bakery 1"), ("Bakery 3", "Bakery 1"), ("Kiosk", "Kiosk"), ("Tie", "Tie")], "payment_party string, group_label string")
+    assert {tuple(r) for r in suggest_categories(ledger, merchants).collect()} == {
+        (3, "Bakery 3", "Bakery 1", "Food", 2, 3), (3, "Kiosk", "Kiosk", None, 0, 0), (5, "Tie", "Tie", "a", 1, 2)
+    }
+
+
 def test_reconciled_balances(spark):
     ledger = [(1, D(2024, 1, 31), M("9.00"), "x"), (1, D(2024, 2, 1), M("5.00"), "x"), (1, D(2024, 2, 29), M("-1.00"), "x"), (3, D(2024, 1, 1), M("1.00"), "x")]
     stated = [(11, 1, D(2024, 1, 31), M("50.00")), (12, 1, D(2024, 2, 29), M("54.00")), (13, 1, D(2024, 4, 30), M("44.00")), (14, 1, D(2024, 5, 31), M("44.00")), (20, 2, D(2024, 1, 31), M("7.00"))]
