@@ -1,12 +1,20 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
 Each rule rejects documents whose measure reaches a cutoff.  Cutoffs are
-not guessed: for every stratum (a language, normally) and rule, the
-documents labelled good show how many of them a cutoff would reject, and a
-cutoff is allowed only if the exact binomial distribution rules out, at the
-chosen confidence, that more than the tolerated share of all good documents
-is rejected.  The confidence is divided by the number of strata and rules
-tested (Bonferroni), so the guarantee holds for all of them together.
+not guessed: for every stratum (a language, normally), the documents
+labelled good show how many of them the cutoffs would reject, and cutoffs
+are allowed only if the exact binomial distribution rules out, at the chosen
+confidence, that all rules together reject more than the tolerated share of
+all good documents.  The allowed error is divided by the number of strata
+(Bonferroni), so the guarantee holds for all of them together.
+
+The rules of a stratum share one test by statistically equivalent blocks
+(Tukey, 1947).  A block is what lies beyond the most extreme good document
+left on one measure.  Whichever measure each block is taken from, k + 1
+blocks hold too large a share of all good documents only as often as a
+binomial count is k or less, as long as good documents do not decide the
+choice.  So blocks are dealt to the rules in turn, in an order that the bad
+documents settle, and every cutoff within a rule's blocks is allowed.
 """
 
 from __future__ import annotations
@@ -115,7 +123,8 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", m
     1 - ``error`` over all strata.  Among the allowed cutoffs, the one that
     rejects most bad documents net of good ones wins, the mildest on a tie.
     A stratum with too few labels, or a rule that finds nothing bad, gets no
-    cutoff.  Rows without a label or id take no part; a null stratum is one
+    cutoff; with just enough labels, only the rule whose measure is largest
+    among the bad documents gets one.  Rows without a label or id take no part; a null stratum is one
     of its own, named "".  A document labelled twice counts by its lowest
     label.
     """
@@ -136,14 +145,17 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", m
         "stratum", "rule", "step",
         F.sum("good").over(every).alias("n_good"), F.sum("bad").over(every).alias("n_bad"),
         F.sum("good").over(from_here).alias("good_out"), F.sum("bad").over(from_here).alias("bad_out"),
+        F.sum(F.col("bad") * F.col("step")).over(every).alias("bad_steps"),
     )
-    sizes = rejected.groupBy("stratum").agg(F.max("n_good").alias("n")).withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))))
-    left = F.lit(error / len(RULES)) / F.col("strata")
-    allowed = sizes.select("stratum", most_false_rejections(F.col("n"), max_false_share / len(RULES), left).alias("most"))
+    order = F.sort_array(F.collect_set(F.struct((-F.col("bad_steps")).alias("first"), "rule")))["rule"]
+    sizes = rejected.groupBy("stratum").agg(F.max("n_good").alias("n"), order.alias("order")).withColumn("strata", F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))))
+    most = most_false_rejections(F.col("n"), max_false_share, F.lit(error) / F.col("strata"))
+    dealt = sizes.withColumn("most", most).select("stratum", "most", F.posexplode("order").alias("turn", "rule"))
+    allowed = dealt.select("stratum", "rule", F.ceil((F.col("most") + 1 - F.col("turn")) / len(RULES)).alias("blocks"))
     gain = F.col("bad_out") / F.col("n_bad") - FALSE_COST * F.col("good_out") / F.greatest("n_good", F.lit(1))
     return (
-        rejected.join(allowed, "stratum")
-        .filter((F.col("good_out") <= F.col("most")) & (F.col("step") > 0) & (F.col("bad_out") > 0) & (gain > 0))
+        rejected.join(allowed, ["stratum", "rule"])
+        .filter((F.col("good_out") < F.col("blocks")) & (F.col("step") > 0) & (F.col("bad_out") > 0) & (gain > 0))
         .groupBy("stratum", "rule")
         .agg(F.max(F.struct(gain.alias("gain"), "step"))["step"].alias("cutoff"))
     )
@@ -154,8 +166,8 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
 
     A stratum without cutoffs is judged by the base rules alone.  Cutoffs are
     broadcast: a stratum has one only if it holds about
-    ln(strata * rules / error) * rules / max_false_share good labels, over a
-    thousand by default, so they stay a tiny share of the labels.
+    ln(strata / error) / max_false_share good labels, some 220 by default
+    with four strata, so they stay a tiny share of the labels.
     """
     limits = cutoffs.groupBy(F.col("stratum").alias("_stratum")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs")

@@ -225,6 +225,23 @@ def test_quality_measures_and_cutoffs(spark, documents, nothing):
     assert quality.judge(quality.measure(nothing), quality.fit_cutoffs(quality.measure(nothing), labels)).count() == 0
 
 
+def test_small_languages_get_cutoffs(spark):
+    """Made-up documents: four languages of 230 good and 20 bad ones, marked by symbols or, in the last, by repeated lines."""
+    rows = []
+    for i in range(1000):
+        lines = [f"word{i * 90 + 3 * j} of text{i * 90 + 3 * j}" for j in range(30)]
+        if i % 250 < 20:
+            lines = [line + "#$" for line in lines] if i < 750 else [part for line in lines for part in (line, "read more")]
+        rows.append((i, "\n".join(lines), "abcd"[i // 250]))
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    labels = spark.createDataFrame([(i, int(i % 250 >= 20)) for i in range(1000)], "doc_id long, quality int")
+    cutoffs = quality.fit_cutoffs(measured, labels)
+    assert {(r.stratum, r.rule) for r in cutoffs.collect()} == {("a", "symbols"), ("b", "symbols"), ("c", "symbols"), ("d", "repeated_lines")}
+    assert {r.doc_id for r in quality.judge(measured, cutoffs).filter("NOT _kept").collect()} == {i for i in range(1000) if i % 250 < 20}
+    few = labels.filter("doc_id % 250 < 220")  # 200 good labels a language prove nothing
+    assert quality.fit_cutoffs(measured, few).count() == 0
+
+
 def test_binomial_bound_is_exact(spark):
     from pyspark.sql import functions as F
 
