@@ -2,14 +2,14 @@
 
 Long base64 and hex runs are mostly harmless identifiers.  They are
 reported as keys only if they decode to a key encoding: a DER sequence whose
-nested lengths add up, an SSH blob that names its algorithm, or a signed
-token whose header is JSON with an algorithm.
+nested lengths add up, an SSH blob that names its algorithm, an OpenSSH
+private key, or a signed token whose header is JSON with an algorithm.  A
+key ends where the lengths in it say, whatever text follows.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -27,13 +27,24 @@ ASSIGNED = re.compile("password|passwd|secret|token|api_?key", re.ASCII | re.IGN
 ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: A run of base64 or hex digits; lines of a wrapped key belong together.
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+DIGIT = "[A-Za-z0-9+/_-]"
+#: The first digits of each key encoding, in base64 or hex, where a run of digits starts.
+KEY_START = re.compile(rf"(?:(?<!{DIGIT})|(?<=\\n))(?=M[A-P]|AAAA|b3BlbnNzaC1rZXktdjE|30|000000){DIGIT}{{32}}")
+#: A line of a wrapped key, with the break before it; breaks may be escaped, as in JSON, and lines indented.
+KEY_LINE = re.compile(rf"(?:[ \t]*(?:\\r|\r)?(?:\\n|\n)[ \t]*)?(?!-----)({DIGIT}+)")
+PADDING = re.compile("={0,2}")
+#: What follows the algorithm's name in an SSH key: s is a text after its length, a digit a number of so many bytes.
+SSH_FIELDS = {
+    "ssh-rsa": "ss", "ssh-dss": "ssss", "ssh-ed25519": "s", "sk-ssh-ed25519": "ss", "sk-ecdsa-sha2-nistp256": "sss",
+    "ecdsa-sha2-nistp256": "ss", "ecdsa-sha2-nistp384": "ss", "ecdsa-sha2-nistp521": "ss",
+}
+CERTIFICATE_FIELDS = "84ss88sssss"
+OPENSSH_PRIVATE, OPENSSH_PRIVATE_FIELDS = b"openssh-key-v1\0", "sss4ss"
 RESULT = "array<struct<start: int, kind: int, end: int>>"
 
 
-def der_length(data: bytes, at: int) -> tuple[int, int] | None:
-    """Where the content of the DER element at ``at`` starts and ends, if it lies within ``data``."""
+def der_content(data: bytes, at: int) -> tuple[int, int] | None:
+    """Where the content of the DER element at ``at`` starts and, by its header, ends."""
     if at + 2 > len(data):
         return None
     first, start = data[at + 1], at + 2
@@ -42,35 +53,77 @@ def der_length(data: bytes, at: int) -> tuple[int, int] | None:
         if not 1 <= size <= 4 or start + size > len(data):
             return None
         first, start = int.from_bytes(data[start : start + size]), start + size
-    return (start, start + first) if start + first <= len(data) else None
+    return start, start + first
 
 
-def is_key(data: bytes) -> bool:
-    """True for a DER sequence of elements that fill it exactly, holding a number or a nested sequence, or an SSH key blob."""
-    if re.match(rb"\x00\x00\x00[\x07-\x30](ssh-|ecdsa-sha2-|sk-)", data):
-        return int.from_bytes(data[:4]) + 4 < len(data)
-    outer = der_length(data, 0) if data[:1] == b"\x30" else None
+def is_der_key(data: bytes) -> bool:
+    """True for a DER sequence of elements that fill it exactly, holding a number or a nested sequence."""
+    outer = der_content(data, 0) if data[:1] == b"\x30" else None
     if outer is None or outer[1] != len(data) or len(data) < 24:
         return False
     at, tags = outer[0], []
     while at < outer[1]:
-        inner = der_length(data, at)
-        if inner is None:
+        inner = der_content(data, at)
+        if inner is None or inner[1] > len(data):
             return False
         tags.append(data[at])
         at = inner[1]
     return len(tags) >= 2 and all(tag in (0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0xA0, 0xA1) for tag in tags)
 
 
-def decoded(run: str) -> Iterator[bytes]:
-    """What ``run`` holds if it is hex, and if it is base64."""
-    flat = re.sub(r"[\r\n=]", "", run)
-    if re.fullmatch("(?:[0-9a-fA-F]{2})+", flat):
-        yield bytes.fromhex(flat)
-    try:
-        yield base64.b64decode(flat + "=" * (-len(flat) % 4), altchars=b"-_" if re.search("[-_]", flat) else None)
-    except binascii.Error:
-        pass
+def decoded(text: str, start: int, n_bytes: int) -> tuple[bytes, int]:
+    """The first ``n_bytes`` bytes, or all there are, of the digits from ``start`` on, and where these digits end."""
+    is_hex = text[start].isdigit()  # no key starts with a digit in base64
+    left = 2 * n_bytes if is_hex else -(-4 * n_bytes // 3)
+    lines, end = [], start
+    while left and (line := KEY_LINE.match(text, end)):
+        lines.append(line[1][:left])
+        left -= len(lines[-1])
+        end = line.start(1) + len(lines[-1])
+    digits = "".join(lines)
+    if is_hex:
+        return (bytes.fromhex(digits) if re.fullmatch("(?:[0-9a-fA-F]{2})+", digits) else b""), end
+    whole = digits[:-1] if len(digits) % 4 == 1 else digits
+    return base64.b64decode(whole + "=" * (-len(whole) % 4), altchars=b"-_" if re.search("[-_]", whole) else None), PADDING.match(text, end).end()
+
+
+def key_end(text: str, start: int) -> int | None:
+    """Where the encoded key that starts at ``start`` ends; None if there is no key.
+
+    An SSH key that is cut off, or of an unknown algorithm, ends with its digits.
+    """
+    head = decoded(text, start, 64)[0]
+    if head[:1] == b"\x30":
+        content = der_content(head, 0)
+        data, end = decoded(text, start, content[1]) if content else (b"", start)
+        return end if is_der_key(data) else None
+    if head.startswith(OPENSSH_PRIVATE):
+        size, fields = len(OPENSSH_PRIVATE), OPENSSH_PRIVATE_FIELDS
+    elif re.match(rb"\x00\x00\x00[\x07-\x30](ssh-|ecdsa-sha2-|sk-)", head) and len(head) > 4 + head[3]:
+        size = 4 + head[3]
+        name = head[4:size].decode("latin-1").removesuffix("@openssh.com")
+        fields = SSH_FIELDS.get(name.removesuffix("-cert-v01"))
+        if fields and name.endswith("-cert-v01"):
+            fields = "s" + fields + CERTIFICATE_FIELDS
+    else:
+        return None
+    if fields is None:
+        return decoded(text, start, len(text))[1]
+    for field in fields:
+        size += 4 + int.from_bytes(decoded(text, start, size + 4)[0][size:]) if field == "s" else int(field)
+    if re.search(rb"-gcm@|-poly1305@", head):  # these ciphers put a tag of 16 bytes behind the key
+        size += 16
+    return decoded(text, start, size)[1]
+
+
+def encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each encoded key."""
+    at = 0
+    while run := KEY_START.search(text, at):
+        end = key_end(text, run.start())
+        if end is not None:
+            yield run.start(), end
+        at = end or run.end()
 
 
 def is_signed_token(token: str) -> bool:
@@ -91,7 +144,7 @@ def find(text: str | None) -> list[tuple[int, int, int]]:
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     found += [(m.start(), 3, m.end()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-    found += [(m.start(), 4, m.end()) for m in ENCODED.finditer(text) if any(map(is_key, decoded(m[0])))]
+    found += [(start, 4, end) for start, end in encoded_keys(text)]
     return sorted(found)
 
 

@@ -205,6 +205,26 @@ def test_secrets_are_confirmed_by_structure():
     assert [text[s:e] for s, k, e in secrets.find(text) if k == 3] == [token]
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\\n", "\n    "])
+def test_wrapped_keys_end_where_they_say(line_break):
+    """Keys here are made up for the test; none opens anything."""
+
+    def field(data):
+        return len(data).to_bytes(4) + data
+
+    numbers = [b"\x02\x50" + bytes(range(80)) + b"\x02" + bytes([n]) + bytes(range(n)) for n in (40, 41, 42)]
+    keys = [b"\x30\x81" + bytes([len(n)]) + n for n in numbers]
+    public = field(b"ssh-ed25519") + field(bytes(range(32)))
+    for cipher, tag in ((b"none", b""), (b"aes256-gcm@openssh.com", bytes(16))):
+        keys.append(b"openssh-key-v1\0" + field(cipher) + field(b"none") + field(b"") + (1).to_bytes(4) + field(public) + field(bytes(range(136))) + tag)
+    codes = [base64.b64encode(key).decode() for key in [*keys, public]]
+    assert {code.count("=") for code in codes[:3]} == {0, 1, 2}
+    wrapped = [line_break.join(code[i : i + 64] for i in range(0, len(code), 64)) for code in codes]
+    for after in ("-----END PRIVATE KEY-----", "word"):
+        text = "".join(f"-----BEGIN PRIVATE KEY-----{line_break}{body}{line_break}{after}\n" for body in wrapped)
+        assert [text[s:e] for s, k, e in secrets.find(text) if secrets.KINDS[k] == "key"] == wrapped
+
+
 def test_licences(documents, nothing, spark):
     rows = [(1, "CC BY cc-by"), (2, "Released under the MIT License. All rights reserved"), (3, None), (4, "all rights"), (5, "the GNU General Public License, version 3")]
     found = licenses.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
