@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.tasks import ship_by_value
@@ -51,18 +51,19 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(documents: DataFrame, words_each: int = 3) -> DataFrame:
-    """``doc_id, print``: the SimHash of each whole text; 0 for a text without words."""
+def fingerprints(documents: DataFrame, words_each: int = 3, *carried: str) -> DataFrame:
+    """``doc_id, print``: the SimHash of each whole text; 0 for a text without words.  ``carried`` names further whole numbers to keep."""
     ship_by_value(__name__)
+    kept = ["doc_id", *carried]
 
     def simhash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, ends = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
+            hashes, ends = batch.column(len(kept)).values.to_numpy(), batch.column(len(kept)).offsets.to_numpy()
             prints = [majority_bits(hashes[a:b]) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(prints, pa.int64())], [*kept, "print"])
 
-    hashes = documents.select(F.col("doc_id").cast("long"), _shingle_hashes(F.col("text"), words_each).alias("hashes"))
-    return hashes.mapInArrow(simhash, "doc_id long, print long")
+    hashes = documents.select(*[F.col(name).cast("long") for name in kept], _shingle_hashes(F.col("text"), words_each).alias("hashes"))
+    return hashes.mapInArrow(simhash, ", ".join(f"{name} long" for name in [*kept, "print"]))
 
 
 def distances(prints: np.ndarray, one: np.int64) -> np.ndarray:
@@ -150,6 +151,16 @@ def _links(distinct: DataFrame, bits: int) -> DataFrame:
     return met.groupBy("shard", "i", "j").applyInPandas(compare, "a long, b long")
 
 
+def _groups(documents: DataFrame, words_each: int, bits: int, *carried: str) -> DataFrame:
+    """``doc_id, print, component_id``, the group's own ``label`` and what is ``carried``."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    prints = fingerprints(documents, words_each, *carried).checkpoint()
+    distinct = prints.groupBy(F.col("print").alias("v")).agg(F.min("doc_id").alias("first")).checkpoint()
+    labels = connected_components(distinct, _links(distinct, bits), []).join(distinct, "v")
+    smallest = labels.groupBy("label").agg(F.min("first").alias("component_id"))
+    return prints.join(labels.join(smallest, "label").select(F.col("v").alias("print"), "component_id", "label"), "print")
+
+
 def group_near_duplicates(documents: DataFrame, words_each: int = 3, bits: int = 2) -> DataFrame:
     """``doc_id, print, component_id`` for every row of ``documents`` (``doc_id, text``).
 
@@ -160,16 +171,24 @@ def group_near_duplicates(documents: DataFrame, words_each: int = 3, bits: int =
     like any other.  Repeated rows stay repeated.  Null ids are never the
     smallest; a group of null ids only has a null ``component_id``.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    prints = fingerprints(documents, words_each).checkpoint()
-    distinct = prints.groupBy(F.col("print").alias("v")).agg(F.min("doc_id").alias("first")).checkpoint()
-    labels = connected_components(distinct, _links(distinct, bits), []).join(distinct, "v")
-    smallest = labels.groupBy("label").agg(F.min("first").alias("component_id"))
-    return prints.join(labels.join(smallest, "label").select(F.col("v").alias("print"), "component_id"), "print").select("doc_id", "print", "component_id")
+    return _groups(documents, words_each, bits).select("doc_id", "print", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, words_each: int = 3, bits: int = 2) -> DataFrame:
-    """Keeps one document of each group, the one with the smallest id; rows without id stay."""
-    groups = group_near_duplicates(documents, words_each, bits)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    """Keeps one row of each group, one with the smallest id; rows without id stay.
+
+    Rows are told apart by ``doc_id`` and a 64-bit hash of the text, so texts
+    that share an id are judged each by its own group.
+    """
+    row = ["doc_id", "_text_hash"]
+    hashed = documents.withColumn("_text_hash", F.xxhash64("text"))
+    groups = _groups(hashed, words_each, bits, "_text_hash").select(*row, "component_id", "label").checkpoint()
+    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select(*row)
+    # Only a repeated id leaves a group with several rows of its smallest id.
+    place = F.row_number().over(Window.partitionBy("doc_id", "label").orderBy("_text_hash"))
+    firsts = groups.filter(F.col("doc_id") == F.col("component_id")).groupBy("label", *row).agg(F.count(F.lit(1)).alias("n"))
+    repeated = firsts.withColumn("place", place).filter("place > 1 OR n > 1").select(*row, "place").checkpoint()
+    kept = hashed.join(copies.unionByName(repeated.select(*row)), row, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(hashed.join(repeated.filter("place = 1"), row, "left_semi").dropDuplicates(row))
+    return kept.select(*documents.columns)

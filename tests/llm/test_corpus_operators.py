@@ -119,6 +119,13 @@ def test_near_duplicates(documents, nothing, texts):
     assert {1, 4, 32, None} <= kept and not {2, 3, 5, 33} & kept
 
 
+def test_repeated_ids_lose_no_text(spark):
+    first, second, third, fourth = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, first), (7, first), (7, second), (8, third), (8, third), (8, fourth), (9, fourth), (None, first)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, first), (7, second), (8, third), (8, fourth), (None, first)])
+
+
 def test_shards_lose_no_link():
     rng = np.random.default_rng(3)
     centres = rng.integers(-(2**63), 2**63 - 1, 1500)
