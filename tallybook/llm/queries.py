@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallybook.llm import (
     decontamination,
+    embedding_duplicates,
     language_model,
     licenses,
     line_dedup,
@@ -147,3 +148,9 @@ def cut_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean log score of every document's words under a bigram model of all documents."""
     return language_model.score_texts(read_table(spark, base_dir, "documents"))
+
+
+def group_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings that nearly equal others of their label, and the one to keep of each group."""
+    groups = embedding_duplicates.group_embeddings(read_table(spark, base_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
