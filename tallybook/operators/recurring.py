@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.columns import MONEY
-from tallybook.operators.similarity import connected_components, similar_pairs
+from tallybook.operators.similarity import similar_groups, similar_pairs
 
 PARTY_DISTANCE = 3
 MIN_POINTS = 3
@@ -47,8 +47,7 @@ def cluster_parties(ledger: DataFrame, keys: Sequence[str] = ("account_id",)) ->
     """Each distinct name with its group label (smallest name) and group size."""
     keys = list(keys)
     names = ledger.select(*keys, F.col("payment_party").alias("v")).distinct()
-    pairs = party_pairs(ledger, keys).select(*keys, F.col("party_a").alias("a"), F.col("party_b").alias("b"))
-    labels = connected_components(names, pairs, keys)
+    labels = similar_groups(names, keys, PARTY_DISTANCE, "v")
     sizes = labels.groupBy(*keys, "label").agg(F.count(F.lit(1)).alias("_size"))
     joined = labels.join(sizes, keys + ["label"])
     grouped = F.col("_size") >= MIN_POINTS
@@ -76,8 +75,7 @@ def cluster_descriptions(grouped: DataFrame) -> DataFrame:
         F.floor(F.lit(0.1) * F.greatest(F.avg(F.char_length("description")), F.lit(10.0))).cast("int").alias("_k")
     )
     prefixes = rows.groupBy(*gkeys, "_prefix").agg(F.count(F.lit(1)).alias("_w")).join(eps, gkeys)
-    pairs = similar_pairs(prefixes.select(*gkeys, F.col("_prefix").alias("text"), "_k"), gkeys, "_k")
-    labels = connected_components(prefixes.select(*gkeys, F.col("_prefix").alias("v")), pairs, gkeys)
+    labels = similar_groups(prefixes.select(*gkeys, F.col("_prefix").alias("text"), "_k"), gkeys, "_k")
     weighted = labels.join(prefixes.select(*gkeys, F.col("_prefix").alias("v"), "_w"), gkeys + ["v"])
     weights = weighted.groupBy(*gkeys, "label").agg(F.sum("_w").alias("_weight"))
     series = weighted.join(weights, gkeys + ["label"]).select(
@@ -179,16 +177,21 @@ def _order_pairs(x: Column, y: Column) -> Column:
     )
 
 
+def _deviation(days: Column) -> Column:
+    """Sample deviation of whole numbers, from exact sums, so that the order of rows can't change its last digits."""
+    n, total = F.count(days), F.sum(days)
+    return F.when(n > 1, F.sqrt((n * F.sum(days * days) - total * total) / (n * (n - 1))))
+
+
 def regular_series(outliers: DataFrame) -> DataFrame:
     """Verdict and inferred step of every candidate series."""
     inlier = F.col("gap_days").isNotNull() & ~F.col("outlier")
     stats = outliers.groupBy(*SERIES_KEYS).agg(
         F.count(F.lit(1)).cast("int").alias("samples"),
         F.count_if(F.col("outlier")).cast("int").alias("outliers"),
-        F.stddev_samp(F.when(inlier, F.col("gap_days").cast("double"))).alias("gap_std"),
+        _deviation(F.when(inlier, F.col("gap_days").cast("long"))).alias("gap_std"),
         F.median(F.when(inlier, F.col("gap_days"))).alias("_median"),
     )
-    stats = stats.withColumn("gap_std", F.when(~F.isnan("gap_std"), F.col("gap_std")))
     d = F.floor("_median").cast("int")
     regular = (F.col("gap_std").isNull() | (F.col("gap_std") <= MAX_GAP_STD)) & F.coalesce(d > 0, F.lit(False))
     with_verdict = stats.withColumns({"median_gap": d, "regular": regular})

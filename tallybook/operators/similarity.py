@@ -11,6 +11,9 @@ only those candidates are verified with Spark's ``levenshtein``.  Strings
 shorter than ``k+1`` pair with strings at most ``k`` longer through an
 equi-join on length, since every such pair may be a match.
 
+``similar_groups`` gives the groups that such pairs connect without listing
+the pairs, and ``similar_across`` compares two sets of strings.
+
 ``connected_components`` labels each vertex with the smallest vertex of
 its component by alternating star contractions; each round is checkpointed
 to the shared folder to keep lineage short.
@@ -25,6 +28,10 @@ from pyspark.sql import functions as F
 
 from tallybook.sources.tables import ensure_checkpoint_dir
 
+#: Up to so many comparisons for each shared segment, pairs are compared in one go.
+PAIRS_EACH = 50
+
+
 def _int_range(lo: Column, hi: Column) -> Column:
     """[lo, hi] as an int array, empty when lo > hi."""
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
@@ -42,39 +49,30 @@ def _segment(length: Column, k: Column, i: Column) -> tuple[Column, Column]:
     return start.cast("int"), size.cast("int")
 
 
-def similar_pairs(texts: DataFrame, keys: Sequence[str], k: int | str, text: str = "text") -> DataFrame:
-    """Unordered pairs of distinct strings of one group within distance ``k``.
+def _segments_and_probes(texts: DataFrame, keys: Sequence[str], k: int | str, text: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The strings with their ids, their segments, and the probes that look for segments of others.
 
-    ``texts`` holds distinct ``keys + [text]`` rows; ``k`` is an int or the
-    name of a per-group integer column.  Returns ``keys``, ``a < b`` and
-    ``distance``.  Segments and probes meet in one equi-join; a string
-    shorter than ``k+1`` is a single empty segment 0 that every string at
-    most ``k`` longer probes.
+    Segments and probes meet on ``_bucket``, a hash of the group, the length,
+    the segment's number and its text.  Strings are named by a hash too, so the
+    shuffles stay narrow.  A hash shared by two texts merely adds candidates,
+    which the distance check then settles.  A string shorter than ``k+1`` is a single empty
+    segment 0 that every string at most ``k`` longer probes.
     """
-    keys = list(keys)
     kcol = F.lit(k) if isinstance(k, int) else F.col(k)
-    # Segments and probes carry a 64-bit hash of the text, not the text: the
-    # shuffle stays narrow for long strings.  Texts are joined back for the
-    # distinct candidates only; a hash shared by two texts merely adds
-    # candidates, which the distance check then settles.
     base = texts.select(*keys, F.col(text).alias("_t"), kcol.cast("int").alias("_k")).withColumns(
         {"_len": F.char_length("_t"), "_id": F.xxhash64(*keys, F.col("_t"))}
     )
     long_enough = F.col("_len") >= F.col("_k") + 1
 
     # Segments: k+1 non-empty parts of a long string, or segment 0 of a short one.
-    seg = base.withColumn(
+    def bucket(piece: Column) -> Column:
+        return F.xxhash64(*keys, "_la", "_i", F.when(F.col("_i") == 0, F.lit("")).otherwise(piece)).alias("_bucket")
+
+    seg = base.withColumn("_la", F.col("_len")).withColumn(
         "_i", F.explode(F.when(long_enough, F.sequence(F.lit(1), F.col("_k") + 1)).otherwise(F.array(F.lit(0))))
     )
     start, size = _segment(F.col("_len"), F.col("_k"), F.col("_i"))
-    segments = seg.select(
-        *keys,
-        "_k",
-        F.col("_len").alias("_la"),
-        "_i",
-        F.when(F.col("_i") == 0, F.lit("")).otherwise(F.substring("_t", start + 1, size)).alias("_piece"),
-        F.col("_id").alias("_rid"),
-    )
+    segments = seg.select(bucket(F.substring("_t", start + 1, size)), F.col("_id").alias("_rid"))
 
     # Probes of every string s for each r with |s| - k <= |r| <= |s|: the
     # substrings at the positions Pass-Join allows, or segment 0 when r is short.
@@ -101,30 +99,112 @@ def similar_pairs(texts: DataFrame, keys: Sequence[str], k: int | str, text: str
     )
     positions = F.when(F.col("_i") == 0, F.array(F.lit(0))).otherwise(_int_range(lo, hi))
     probes = probe.withColumn("_pos", F.explode(positions)).select(
-        *keys,
-        "_la",
-        "_i",
-        F.when(F.col("_i") == 0, F.lit("")).otherwise(F.substring("_t", F.col("_pos") + 1, F.col("_l"))).alias("_piece"),
+        bucket(F.substring("_t", F.col("_pos") + 1, F.col("_l"))),
         F.col("_id").alias("_sid"),
+        ((F.col("_delta") == 0) & ((F.col("_i") == 0) | (F.col("_pos") == F.col("_p")))).alias("_is_own"),
     )
+    return base, segments, probes
 
-    id_pairs = segments.join(probes, keys + ["_la", "_i", "_piece"]).select(*keys, "_k", "_rid", "_sid").distinct()
-    named = base.select(*keys, "_id", "_t")
-    with_r = id_pairs.join(named.withColumnsRenamed({"_id": "_rid", "_t": "_r"}), keys + ["_rid"])
-    with_s = with_r.join(named.withColumnsRenamed({"_id": "_sid", "_t": "_s"}), keys + ["_sid"])
-    candidates = (
-        with_s.filter(F.col("_r") != F.col("_s"))
-        .select(*keys, "_k", F.least("_r", "_s").alias("a"), F.greatest("_r", "_s").alias("b"))
-        .distinct()
-    )
+
+def _verified(base: DataFrame, id_pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of the candidates ``_rid, _sid`` that are within distance ``_k``, as ``a < b`` with ``distance``."""
+    once = id_pairs.filter("_rid <> _sid").select(F.least("_rid", "_sid").alias("_rid"), F.greatest("_rid", "_sid").alias("_sid")).distinct()
+    with_r = once.join(base.select(*keys, "_k", F.col("_id").alias("_rid"), F.col("_t").alias("_r")), "_rid")
+    with_s = with_r.join(base.select(F.struct(*keys, F.lit(0)).alias("_group"), F.col("_id").alias("_sid"), F.col("_t").alias("_s")), "_sid")
     distance = F.call_function("levenshtein", F.col("a"), F.col("b"), F.col("_k"))
     return (
-        candidates.withColumn("distance", distance)
+        with_s.filter(F.struct(*keys, F.lit(0)) == F.col("_group"))
+        .select(*keys, "_k", F.least("_r", "_s").alias("a"), F.greatest("_r", "_s").alias("b"))
+        .withColumn("distance", distance)
         .filter(F.col("distance") >= 0)
         .select(*keys, "a", "b", F.col("distance").cast("int").alias("distance"))
     )
 
 
+def similar_pairs(texts: DataFrame, keys: Sequence[str], k: int | str, text: str = "text") -> DataFrame:
+    """Unordered pairs of distinct strings of one group within distance ``k``.
+
+    ``texts`` holds distinct ``keys + [text]`` rows; ``k`` is an int or the
+    name of a per-group integer column.  Returns ``keys``, ``a < b`` and
+    ``distance``.
+    """
+    keys = list(keys)
+    base, segments, probes = _segments_and_probes(texts, keys, k, text)
+    return _verified(base, segments.join(probes, "_bucket").select("_rid", "_sid"), keys)
+
+
+def similar_across(texts: DataFrame, others: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """Pairs of a string of ``texts`` and one of ``others``, of one group and within distance ``k``.
+
+    Both hold distinct ``keys + ['text']`` rows.  Returns ``keys, text, other,
+    distance``; equal strings have distance 0.  Strings of one side are never
+    compared with each other.
+    """
+    keys = list(keys)
+    (own, own_segments, own_probes), (other, other_segments, other_probes) = (_segments_and_probes(side, keys, k, "text") for side in (texts, others))
+    longer = other_segments.join(own_probes, "_bucket").select(F.col("_sid").alias("_own"), F.col("_rid").alias("_other"))
+    shorter = own_segments.join(other_probes, "_bucket").select(F.col("_rid").alias("_own"), F.col("_sid").alias("_other"))
+    with_own = longer.unionByName(shorter).distinct().join(own.select(*keys, F.col("_id").alias("_own"), F.col("_t").alias("text")), "_own")
+    named = other.select(F.struct(*keys, F.lit(0)).alias("_group"), F.col("_id").alias("_other"), F.col("_t").alias("other"))
+    pairs = with_own.join(named, "_other").filter(F.struct(*keys, F.lit(0)) == F.col("_group"))
+    distance = F.call_function("levenshtein", F.col("text"), F.col("other"), F.lit(k))
+    return pairs.select(*keys, "text", "other", distance.alias("distance")).filter("distance >= 0")
+
+
+def _links_between(met: DataFrame, base: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Links between strings of different ``groups`` (``v, label``) that share a bucket.
+
+    Strings outside the bucket's largest group meet all others; those inside
+    it never meet each other.
+    """
+    labels = groups.select(F.xxhash64(*keys, "v").alias("_sid"), F.xxhash64("label").alias("_label"))
+    labelled = met.join(labels, "_sid")
+    sizes = labelled.groupBy("_bucket", "_label").agg(F.count(F.lit(1)).alias("_size"))
+    tops = sizes.groupBy("_bucket").agg(F.max_by("_label", F.struct("_size", "_label")).alias("_top"), F.count(F.lit(1)).alias("_labels")).filter("_labels > 1")
+    mixed = labelled.join(tops, "_bucket").withColumn("_in_top", F.col("_label") == F.col("_top"))
+    own = mixed.filter("_is_own").select("_bucket", F.col("_sid").alias("_rid"), F.col("_label").alias("_own_label"), F.col("_in_top").alias("_own_in_top"))
+    probing = mixed.select("_bucket", "_sid", "_label", "_in_top")
+    meetings = own.filter("NOT _own_in_top").join(probing, "_bucket").unionByName(own.filter("_own_in_top").join(probing.filter("NOT _in_top"), "_bucket"))
+    return _verified(base, meetings.filter("_label <> _own_label").select("_rid", "_sid"), keys)
+
+
+def similar_groups(texts: DataFrame, keys: Sequence[str], k: int | str, text: str = "text") -> DataFrame:
+    """``keys, v, label``: each string with the smallest one it is connected to over strings within distance ``k``.
+
+    Strings are the same as for ``similar_pairs``, but most pairs are never
+    looked at when segments are common.  All strings that hold a segment are
+    first compared with up to ten of them, the pivots, which connects a group of ``n`` similar strings by
+    a multiple of ``n`` comparisons.  Where a segment has more strings than
+    pivots, those of different groups are compared after that.  The result is
+    the same as that of comparing all pairs, which is quicker, and done, while
+    the mean segment is shared by no more than ``PAIRS_EACH`` strings.
+    """
+    keys = list(keys)
+    ensure_checkpoint_dir(texts.sparkSession)
+    texts = texts.checkpoint()  # read by every step below
+    base, segments, probes = _segments_and_probes(texts, keys, k, text)
+    # The smallest and largest id, over all and for each remainder by 4: few strings leave none over.
+    some = [F.when(F.pmod("_rid", F.lit(4)) == rest, F.col("_rid")) for rest in range(4)]
+    pivots = F.array_distinct(F.array_compact(F.array(*[end(ids) for ids in (F.col("_rid"), *some) for end in (F.min, F.max)])))
+    buckets = segments.groupBy("_bucket").agg(pivots.alias("_pivots"), F.count(F.lit(1)).alias("_n"))
+    met = probes.join(buckets, "_bucket").filter("_n > 1 OR _pivots[0] <> _sid").checkpoint()
+    names = texts.select(*keys, F.col(text).alias("v"))
+    if met.agg(F.coalesce(F.avg("_n") <= PAIRS_EACH, F.lit(True))).first()[0]:
+        return connected_components(names, _verified(base, segments.join(met, "_bucket").select("_rid", "_sid"), keys), keys)
+    to_pivots = _verified(base, met.select(F.explode("_pivots").alias("_rid"), "_sid"), keys)
+    groups = connected_components(names, to_pivots, keys).checkpoint()
+    crowded = met.filter("_n > size(_pivots)").select("_bucket", "_sid", "_is_own")
+    if crowded.isEmpty():
+        return groups
+    between = _links_between(crowded, base, groups, keys)
+    a, b = (groups.select(*keys, F.col("v").alias(end), F.col("label").alias(f"_{end}")) for end in "ab")
+    joined = between.join(a, [*keys, "a"]).join(b, [*keys, "b"]).select(*keys, F.col("_a").alias("a"), F.col("_b").alias("b")).distinct().checkpoint()
+    if joined.isEmpty():
+        return groups
+    merged = connected_components(groups.select(*keys, F.col("label").alias("v")).distinct(), joined, keys)
+    return groups.join(merged.select(*keys, F.col("label").alias("_merged"), F.col("v").alias("label")), [*keys, "label"]).select(*keys, "v", F.col("_merged").alias("label"))
+
+
 def _is_settled(edges: DataFrame, keys: Sequence[str]) -> bool:
     """True once every vertex has one parent and no parent has a parent itself."""
     ends = edges.select(*keys, F.explode(F.array(*[F.struct(F.col(c).alias("x"), F.lit(up).alias("up")) for c, up in (("v", 1), ("u", 0))])).alias("e"))

@@ -6,10 +6,11 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallybook.operators import recurring as rec
-from tallybook.operators.similarity import connected_components, similar_pairs
+from tallybook.operators import recurring as rec, similarity
+from tallybook.operators.similarity import connected_components, similar_across, similar_groups, similar_pairs
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -69,6 +70,48 @@ def test_similar_pairs_long_strings(spark):
     assert got == want
 
 
+def smallest_linked(texts, k):
+    """The smallest string that each one reaches over strings within distance ``k``, by brute force."""
+    label = {t: t for t in texts}
+    pairs = [(a, b) for a in texts for b in texts if a < b and levenshtein(a, b) <= k]
+    for _ in texts:
+        for a, b in pairs:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
+@pytest.mark.parametrize("pairs_each", [0, 1000])
+def test_similar_groups_match_brute_force(spark, pairs_each, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_EACH", pairs_each)
+    rng = random.Random(5)
+    groups = {g: {"".join(rng.choice("abü ") for _ in range(rng.randint(0, 11))) for _ in range(40)} for g in range(4)}
+    # Made-up payment texts of three kinds, which share long parts without being alike.
+    groups[4] = {f"{kind} of the month, reference {rng.randrange(10 ** rng.randint(1, 3))}" for kind in ("rent for the flat", "fee for the gym", "rent for a garage") for _ in range(20)}
+    k_of = {g: 1 + g % 4 for g in groups}
+    df = spark.createDataFrame([(g, t, k_of[g]) for g, texts in groups.items() for t in texts], "g int, text string, k int")
+    found = {(r.g, r.v): r.label for r in similar_groups(df, ["g"], "k").collect()}
+    assert found == {(g, t): label for g, texts in groups.items() for t, label in smallest_linked(texts, k_of[g]).items()}
+
+
+def test_similar_strings_are_linked_without_all_pairs(spark, monkeypatch):
+    compared = []
+    verified = similarity._verified
+    monkeypatch.setattr(similarity, "_verified", lambda base, ids, keys: compared.append(ids.count()) or verified(base, ids, keys))
+    texts = [f"monthly fee, reference {i:03}, thank you" for i in range(400)]
+    groups = similar_groups(spark.createDataFrame([(t,) for t in texts], "text string"), [], 3)
+    assert {r.label for r in groups.collect()} == {texts[0]}
+    assert sum(compared) <= 30 * len(texts)  # all pairs would be 79,800
+
+
+def test_similar_across_match_brute_force(spark):
+    rng = random.Random(9)
+    sides = [{(g, "".join(rng.choice("abü") for _ in range(rng.randint(0, 9)))) for g in range(3) for _ in range(30)} for _ in range(2)]
+    texts, others = (spark.createDataFrame(list(side), "g int, text string") for side in sides)
+    found = similar_across(texts, others, ["g"], 3).collect()
+    assert {tuple(r) for r in found} == {(g, a, b, d) for g, a in sides[0] for h, b in sides[1] if g == h and (d := levenshtein(a, b)) <= 3}
+    assert len(found) == len(set(found))
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(11)
     vertices = [f"v{i:02d}" for i in range(40)]
@@ -193,8 +236,6 @@ def test_detected_schedule_fields(spark):
 
 
 def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
-    from tallybook.operators import similarity
-
     rounds = []
     settled = similarity._is_settled
     monkeypatch.setattr(similarity, "_is_settled", lambda *args: rounds.append(1) or settled(*args))
