@@ -11,11 +11,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.operators import households, recurring as rec, reports
-from tallybook.operators.schedules import step_dates
+from tallybook.operators import households, outlook, recurring as rec, reports
 from tallybook.plans.exports import exports_ledger
 from tallybook.plans.feed import feed_ledger
-from tallybook.sources.tables import new_output_dir, read_table
+from tallybook.sources.tables import ensure_checkpoint_dir, new_output_dir, read_table
 
 FEED_ORDER = ["posting_id"]
 # Export rows have no id: rows of one date are ordered by these columns.
@@ -108,10 +107,37 @@ FORECAST_TO = datetime.date(2025, 12, 31)
 
 def forecast_detected_schedules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dates of each detected schedule inside the forecast year."""
-    detected = detected_from_feed(spark, base_dir)
-    dates = step_dates(F.col("first_date"), F.col("interval_months"), F.col("interval_days"), F.lit(FORECAST_TO))
-    return (
-        detected.select(*rec.SERIES_KEYS, "payment_party", "amount", "category", F.explode(dates).alias("date"))
-        .filter(F.col("date") >= F.lit(FORECAST_FROM))
-        .select(*rec.SERIES_KEYS, "date", "payment_party", "amount", "category")
-    )
+    return outlook.project(detected_from_feed(spark, base_dir), FORECAST_FROM, FORECAST_TO)
+
+
+# The last day that the feed covers.
+FEED_END = FORECAST_FROM - datetime.timedelta(days=1)
+
+
+def _detected_with_last_dates(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The detected schedules and the latest date of each series, both written, since detection is costly."""
+    ensure_checkpoint_dir(ledger.sparkSession)
+    series_rows, verdicts = rec.find_series(ledger, FEED_ORDER)
+    return rec.detected_schedules(series_rows, verdicts, FEED_ORDER).checkpoint(), outlook.last_dates(series_rows).checkpoint()
+
+
+def balance_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-end balances of the forecast year, from the last known balance and the recurring payments still running."""
+    ledger = feed_ledger(spark, base_dir).persist()
+    running = outlook.still_running(*_detected_with_last_dates(ledger), FORECAST_FROM)
+    balances = outlook.last_known_balances(ledger, read_table(spark, base_dir, "stated_balances"), FEED_END)
+    return outlook.forecast_balances(balances, outlook.project(running, FORECAST_FROM, FORECAST_TO), FORECAST_FROM, FORECAST_TO)
+
+
+def overdue_recurring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurring payments that have stopped or are late at the end of the feed."""
+    return outlook.overdue(*_detected_with_last_dates(feed_ledger(spark, base_dir).persist()), FEED_END)
+
+
+def recurring_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurring payments that nobody declared, and declared ones that never came."""
+    ensure_checkpoint_dir(spark)
+    ledger = feed_ledger(spark, base_dir).persist()
+    groups = rec.cluster_parties(ledger).checkpoint()
+    detected = rec.detect_recurring(ledger, FEED_ORDER).checkpoint()
+    return outlook.coverage(ledger, groups, detected, read_table(spark, base_dir, "schedules"))
