@@ -8,7 +8,8 @@ literal substring of the lower-cased field; ``[]`` never matches and the
 keyword ``""`` always does.  ``and`` needs all of its entries (empty: true),
 ``or`` needs one (empty: false).  At the top level an ``and`` key decides
 alone, else an ``or`` key decides alone, else the fields are ORed.  A rule
-that is invalid anywhere in its tree never matches.
+that is invalid anywhere in its tree never matches.  A rule nested deeper
+than ``MAX_DEPTH`` levels counts as unreadable, like broken JSON.
 
 The tree walk is plain Python on one rule at a time.  It runs on the
 executors for rule tables, and on the driver for a single rule given as an
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from tallybook.columns import RULE_FIELDS
 
 OPERATORS = ("and", "or")
+MAX_DEPTH = 100
 
 # Problems that make a rule invalid; the others only describe it.
 INVALID_PROBLEMS = ("bad_json", "unknown_field", "not_a_list", "not_an_object")
@@ -44,14 +46,17 @@ class Node:
 
 
 def parse_rule(text: str | None) -> object | None:
-    """JSON text to a Python value, or None when it is not a JSON object."""
+    """JSON text to a Python value, or None when it is not a JSON object or too deep."""
     if text is None:
         return None
     try:
         value = json.loads(text)
-    except (ValueError, TypeError):
+    except (ValueError, TypeError, RecursionError):
         return None
-    return value if isinstance(value, dict) else None
+    level = [value]
+    for _ in range(MAX_DEPTH):
+        level = [below for obj in level if isinstance(obj, dict) for below in obj.values()]
+    return value if isinstance(value, dict) and not level else None
 
 
 def problems(text: str | None) -> list[str]:

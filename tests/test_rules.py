@@ -167,3 +167,14 @@ def test_compiled_rules_agree_with_python(spark, cases):
     for j, record in enumerate(records):
         for i, (rule, *_rest) in enumerate(cases):
             assert rows[j][f"r{i}"] == matches(json.dumps(rule), record)
+
+
+def test_deeply_nested_rules_are_unreadable_and_stop_no_other_rule(spark):
+    def nested(depth):
+        return '{"or": ' * depth + '{"payment_party": ["shop"]}' + "}" * depth
+
+    rules = [(1, i, f"c{i}", nested(depth)) for i, depth in enumerate((100_000, 3000, 100, 90, 1))]
+    assert [problems(r[3]) for r in rules] == [["bad_json"]] * 3 + [[], []]
+    rows = spark.createDataFrame([(1, "a shop", "", "", -1)], "rule_set_id long, payment_party string, description string, type_of_transfer string, amount int")
+    labelled = categorize(rows, spark.createDataFrame(rules, "rule_set_id long, position int, category string, rule string"))
+    assert labelled.first().category == "c3"
