@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,6 +34,9 @@ KEY_START = re.compile(rf"(?:(?<!{DIGIT})|(?<=\\n))(?=M[A-P]|AAAA|b3BlbnNzaC1rZX
 #: A line of a wrapped key, with the break before it; breaks may be escaped, as in JSON, and lines indented.
 KEY_LINE = re.compile(rf"(?:[ \t]*(?:\\r|\r)?(?:\\n|\n)[ \t]*)?(?!-----)({DIGIT}+)")
 PADDING = re.compile("={0,2}")
+NOT_HEX = re.compile("[^0-9a-fA-F]")
+#: Types of the elements that keys and certificates consist of, and more of them than any has.
+KEY_TAGS, KEY_ELEMENTS = (0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0xA0, 0xA1), 16
 #: What follows the algorithm's name in an SSH key: s is a text after its length, a digit a number of so many bytes.
 SSH_FIELDS = {
     "ssh-rsa": "ss", "ssh-dss": "ssss", "ssh-ed25519": "s", "sk-ssh-ed25519": "ss", "sk-ecdsa-sha2-nistp256": "sss",
@@ -56,47 +60,101 @@ def der_content(data: bytes, at: int) -> tuple[int, int] | None:
     return start, start + first
 
 
-def is_der_key(data: bytes) -> bool:
-    """True for a DER sequence of elements that fill it exactly, holding a number or a nested sequence."""
-    outer = der_content(data, 0) if data[:1] == b"\x30" else None
-    if outer is None or outer[1] != len(data) or len(data) < 24:
-        return False
-    at, tags = outer[0], []
-    while at < outer[1]:
-        inner = der_content(data, at)
-        if inner is None or inner[1] > len(data):
-            return False
-        tags.append(data[at])
-        at = inner[1]
-    return len(tags) >= 2 and all(tag in (0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0xA0, 0xA1) for tag in tags)
-
-
-def decoded(text: str, start: int, n_bytes: int) -> tuple[bytes, int]:
-    """The first ``n_bytes`` bytes, or all there are, of the digits from ``start`` on, and where these digits end."""
-    is_hex = text[start].isdigit()  # no key starts with a digit in base64
-    left = 2 * n_bytes if is_hex else -(-4 * n_bytes // 3)
-    lines, end = [], start
-    while left and (line := KEY_LINE.match(text, end)):
-        lines.append(line[1][:left])
-        left -= len(lines[-1])
-        end = line.start(1) + len(lines[-1])
-    digits = "".join(lines)
+class Digits:
+    """A stretch of encoded lines: its digits without the line breaks, and where each stands in the text.
+
+    All keys that start in a stretch share it, so that many false starts in
+    one long stretch take no longer than one.
+    """
+
+    def __init__(self, text: str, start: int):
+        self.text, self.end = text, start
+        self.places, self.firsts, lines, n = [], [], [], 0
+        while line := KEY_LINE.match(text, self.end):
+            self.places.append(line.start(1))
+            self.firsts.append(n)
+            lines.append(line[1])
+            n += len(line[1])
+            self.end = line.end()
+        self.all = "".join(lines)
+        self.hex_from, self.hex_to = 0, 0
+
+    def at(self, place: int) -> int:
+        """Number of the digit at a place in the text."""
+        line = bisect_right(self.places, place) - 1
+        return self.firsts[line] + place - self.places[line]
+
+    def place_after(self, digit: int) -> int:
+        """The place in the text behind the digit before this one."""
+        line = max(bisect_left(self.firsts, digit) - 1, 0)
+        return self.places[line] + digit - self.firsts[line]
+
+    def is_hex(self, start: int, end: int) -> bool:
+        if not self.hex_from <= start < self.hex_to:
+            other = NOT_HEX.search(self.all, start)
+            self.hex_from, self.hex_to = start, other.start() if other else len(self.all)
+        return end <= self.hex_to
+
+
+def to_bytes(digits: str, is_hex: bool) -> bytes:
     if is_hex:
-        return (bytes.fromhex(digits) if re.fullmatch("(?:[0-9a-fA-F]{2})+", digits) else b""), end
+        return bytes.fromhex(digits) if re.fullmatch("(?:[0-9a-fA-F]{2})+", digits) else b""
     whole = digits[:-1] if len(digits) % 4 == 1 else digits
-    return base64.b64decode(whole + "=" * (-len(whole) % 4), altchars=b"-_" if re.search("[-_]", whole) else None), PADDING.match(text, end).end()
+    return base64.b64decode(whole + "=" * (-len(whole) % 4), altchars=b"-_" if re.search("[-_]", whole) else None)
+
+
+class Encoded:
+    """Bytes encoded from one digit of a stretch on."""
+
+    def __init__(self, digits: Digits, place: int):
+        self.digits, self.start = digits, digits.at(place)
+        self.is_hex = digits.all[self.start].isdigit()  # no key starts with a digit in base64
+
+    def read(self, n_bytes: int, skip: int = 0) -> bytes:
+        """``n_bytes`` bytes behind the first ``skip``, or all there are."""
+        first = 2 * skip if self.is_hex else skip // 3 * 4
+        extra = 0 if self.is_hex else skip % 3
+        start = self.start + first
+        return to_bytes(self.digits.all[start : start + self.size(n_bytes + extra)], self.is_hex)[extra : extra + n_bytes]
+
+    def size(self, n_bytes: int) -> int:
+        return 2 * n_bytes if self.is_hex else -(-4 * n_bytes // 3)
+
+    def end(self, n_bytes: int) -> int:
+        """The place in the text where ``n_bytes`` bytes, or all there are, end with their padding."""
+        end = self.digits.place_after(min(self.start + self.size(n_bytes), len(self.digits.all)))
+        return end if self.is_hex else PADDING.match(self.digits.text, end).end()
+
+    def holds(self, n_bytes: int) -> bool:
+        end = self.start + self.size(n_bytes)
+        return end <= len(self.digits.all) and (not self.is_hex or self.digits.is_hex(self.start, end))
+
+
+def der_size(data: Encoded) -> int | None:
+    """Size of a DER sequence of elements that fill it exactly, as keys have; None for anything else."""
+    outer = der_content(data.read(6), 0)
+    if outer is None or outer[1] < 24 or not data.holds(outer[1]):
+        return None
+    at, elements = outer[0], 0
+    while at < outer[1]:
+        header = data.read(min(6, outer[1] - at), at)
+        inner = der_content(header, 0)
+        elements += 1
+        if inner is None or at + inner[1] > outer[1] or header[0] not in KEY_TAGS or elements > KEY_ELEMENTS:
+            return None
+        at += inner[1]
+    return outer[1] if elements >= 2 else None
 
 
-def key_end(text: str, start: int) -> int | None:
-    """Where the encoded key that starts at ``start`` ends; None if there is no key.
+def key_end(data: Encoded) -> int | None:
+    """Where an encoded key ends in the text; None if there is no key.
 
     An SSH key that is cut off, or of an unknown algorithm, ends with its digits.
     """
-    head = decoded(text, start, 64)[0]
+    head = data.read(64)
     if head[:1] == b"\x30":
-        content = der_content(head, 0)
-        data, end = decoded(text, start, content[1]) if content else (b"", start)
-        return end if is_der_key(data) else None
+        size = der_size(data)
+        return None if size is None else data.end(size)
     if head.startswith(OPENSSH_PRIVATE):
         size, fields = len(OPENSSH_PRIVATE), OPENSSH_PRIVATE_FIELDS
     elif re.match(rb"\x00\x00\x00[\x07-\x30](ssh-|ecdsa-sha2-|sk-)", head) and len(head) > 4 + head[3]:
@@ -108,19 +166,21 @@ def key_end(text: str, start: int) -> int | None:
     else:
         return None
     if fields is None:
-        return decoded(text, start, len(text))[1]
+        return data.end(len(data.digits.all))
     for field in fields:
-        size += 4 + int.from_bytes(decoded(text, start, size + 4)[0][size:]) if field == "s" else int(field)
+        size += 4 + int.from_bytes(data.read(4, size)) if field == "s" else int(field)
     if re.search(rb"-gcm@|-poly1305@", head):  # these ciphers put a tag of 16 bytes behind the key
         size += 16
-    return decoded(text, start, size)[1]
+    return data.end(size)
 
 
 def encoded_keys(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each encoded key."""
-    at = 0
+    at, digits = 0, None
     while run := KEY_START.search(text, at):
-        end = key_end(text, run.start())
+        if digits is None or run.start() >= digits.end:
+            digits = Digits(text, run.start())
+        end = key_end(Encoded(digits, run.start()))
         if end is not None:
             yield run.start(), end
         at = end or run.end()
@@ -130,7 +190,7 @@ def is_signed_token(token: str) -> bool:
     head = token.partition(".")[0]
     try:
         header = json.loads(base64.urlsafe_b64decode(head + "=" * (-len(head) % 4)))
-    except ValueError:
+    except (ValueError, RecursionError):  # RecursionError: nested too deep for a header
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import math
 import os
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -232,6 +233,22 @@ def test_wrapped_keys_end_where_they_say(line_break):
         assert [text[s:e] for s, k, e in secrets.find(text) if secrets.KINDS[k] == "key"] == wrapped
 
 
+def test_hostile_texts_are_read_once(spark):
+    """Texts here are made up to be slow to search: false keys on every line, and headers nested without end."""
+    started = time.monotonic()
+    line = base64.b64encode(b"\x30\x84\x00\x0f\x00\x00\x02\x01\x01\x30\x84\x00\x0e\x00\x00" + bytes(30)).decode()
+    assert secrets.find(f"{line}\n" * 160_000) == []
+    lines = "3084000f0000020101" + f"{'0' * 30}\n3084000f0000020101" * 50_000 + "\nxyz"
+    assert {secrets.KINDS[kind] for _, kind, _ in secrets.find(lines)} == {"hex"}  # long hex runs, but no key among them
+    header = base64.urlsafe_b64encode(b'{"a":' + b'{"a":' * 200_000).decode().rstrip("=")
+    assert secrets.find(f"{header}.{header}.") == []
+    assert time.monotonic() - started < 60
+    rows = [(1, f"{header}.x.", "clash"), (2, None, None), (3, "password=abcdef12", "clash")]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, start string")).collect()
+    assert {r.doc_id: [(s.start, s.kind, s.end) for s in r._secrets] for r in found} == {1: [], 2: [], 3: [(0, 0, 17)]}
+    assert secrets.find_secrets(spark.createDataFrame([], "text string")).count() == 0
+
+
 def test_licences(documents, nothing, spark):
     rows = [(1, "CC BY cc-by"), (2, "Released under the MIT License. All rights reserved"), (3, None), (4, "all rights"), (5, "the GNU General Public License, version 3")]
     found = licenses.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
