@@ -44,14 +44,16 @@ class Pieces:
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.tails = {piece[i:] for piece in self.ids for i in range(len(piece))}
         self.scores = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
+        self.coded = {piece: array("i", [i]).tobytes() for piece, i in self.ids.items()}
         self.apart: dict[tuple[str, str], bool] = {}
         # No piece goes on after a mark, and none holds a line feed, so words end there.
         self.words = re.compile(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+")
-        self.raw = [b""] * size
+        raw = [b""] * size
         for piece, i in self.ids.items():
-            self.raw[i] = piece.replace(MARK, " ").encode()
+            raw[i] = piece.replace(MARK, " ").encode()
         for b, i in enumerate(self.bytes):
-            self.raw[i] = bytes([b])
+            raw[i] = bytes([b])
+        self.raw = pa.array(raw, pa.binary())
 
     def merge(self, text: str) -> list[str]:
         """Merges the best-scored neighbours, the leftmost first, until none form a piece."""
@@ -68,39 +70,49 @@ class Pieces:
         return parts
 
     def open_step(self, before: str, piece: str) -> bool:
-        known = self.apart.get((before, piece))
-        if known is None:
-            known = self.apart[before, piece] = self.merge(before + piece) == ([before, piece] if before else [piece])
-        return known
+        step = self.apart[before, piece] = self.merge(before + piece) == ([before, piece] if before else [piece])
+        return step
 
-    def encode_words(self, words: list[str]) -> Iterator[tuple[str, array]]:
-        """Ids of each of the sorted, distinct ``words``."""
+    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of each of the sorted, distinct ``words``, as 32-bit integers."""
         last, previous = [""], ""  # the last piece on the open path to each prefix
+        ids, tails, apart = self.ids, self.tails, self.apart
         for word in words:
-            shared = len(os.path.commonprefix([previous, word]))
+            shared = 0
+            for one, other in zip(previous, word):
+                if one != other:
+                    break
+                shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, -1, -1):
                     piece = word[start:end]
-                    if piece not in self.tails:
+                    if piece in ids:
+                        step = apart.get((last[start], piece))
+                        if step or step is None and self.open_step(last[start], piece):
+                            last.append(piece)
+                            break
+                    elif piece not in tails:
                         last.append(word[end - 1])  # a character outside the vocabulary
                         break
-                    if piece in self.ids and self.open_step(last[start], piece):
-                        last.append(piece)
-                        break
             path, end = [], len(word)
             while end:
                 path.append(last[end])
                 end -= len(last[end])
-            yield word, array("i", [i for piece in reversed(path) for i in self.piece_ids(piece)])
+            yield word, b"".join([self.coded.get(piece) or self.spell(piece) for piece in reversed(path)])
             previous = word
 
-    def piece_ids(self, piece: str) -> list[int]:
-        return [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
+    def spell(self, piece: str) -> bytes:
+        """The ids of a character outside the vocabulary, one for each of its bytes."""
+        return array("i", [self.bytes[b] for b in piece.encode()]).tobytes()
 
-    def decode(self, ids: list[int]) -> str:
-        raw = self.raw
-        return b"".join([raw[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The text of each stretch of ``ids`` that ``ends`` marks."""
+        pieces = self.raw.take(pa.array(ids))
+        places, data = (pieces.buffers()[i] for i in (1, 2))
+        cuts = np.frombuffer(places, np.int32)[ends].tolist()
+        data = memoryview(data or b"")
+        return [str(data[a:b], "utf-8", "replace").removeprefix(" ") for a, b in zip(cuts, cuts[1:])]
 
 
 def _portions(batch: pa.RecordBatch, sizes: list[int]) -> Iterator[pa.RecordBatch]:
@@ -138,14 +150,10 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
                 if len(known) > REMEMBERED_WORDS:
                     known.clear()
                 known.update(pieces.encode_words(sorted({w for words in texts for w in words if w not in known})))
-                ids, ends = array("i"), array("i", [0])
-                for words in texts:
-                    for word in words:
-                        ids += known[word]
-                    ends.append(len(ids))
-                flat = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
-                offsets = pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, flat)], ["doc_id", "token_ids"])
+                coded = [b"".join(map(known.__getitem__, words)) for words in texts]
+                flat = pa.Array.from_buffers(pa.int32(), sum(map(len, coded)) // 4, [None, pa.py_buffer(b"".join(coded))])
+                ends = np.cumsum([0, *map(len, coded)]) // 4
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], ["doc_id", "token_ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, token_ids array<int>")
 
@@ -162,8 +170,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         pieces = Pieces(SparkFiles.get(name))
         for batch in batches:
             for part in _portions(batch, np.diff(batch.column(1).offsets.to_numpy()).tolist()):
-                ids, ends = part.column(1).values.to_numpy(), part.column(1).offsets.to_numpy()
-                texts = [pieces.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+                ends = part.column(1).offsets.to_numpy()
+                texts = pieces.decode(part.column(1).values.to_numpy()[ends[0] : ends[-1]], ends - ends[0])
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "token_ids", "text"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids array<int>, text string")
