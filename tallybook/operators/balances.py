@@ -1,9 +1,9 @@
 """Running and closing balances, monthly overviews and report periods.
 
 One account may hold a large share of all rows, so no window here is
-partitioned by the account alone over raw rows.  Balances are built from
-per-day totals (one row per account and day, a bounded calendar series),
-and the within-day running sum is partitioned by account and day.
+partitioned by the account alone over raw rows.  Monthly balances are built
+from monthly totals, and balances after each row from running totals over
+slices of the ledger.
 """
 
 from __future__ import annotations
@@ -15,23 +15,15 @@ from tallybook.columns import MONEY
 from tallybook.functions.dates import month_sequence, month_start
 from tallybook.operators.ledger import is_internal
 from tallybook.operators.reports import fill_months, with_month
+from tallybook.operators.running import running_totals
+from tallybook.sources.tables import ensure_checkpoint_dir
 
 
 def running_balance(ledger: DataFrame, order_col: str = "posting_id") -> DataFrame:
     """Balance after every row of each account, ordered by (date, ``order_col``)."""
-    daily = ledger.groupBy("account_id", "date").agg(F.sum("amount").alias("_day_total"))
-    before = Window.partitionBy("account_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    opening = daily.select(
-        "account_id", "date", F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_opening")
-    )
-    within = Window.partitionBy("account_id", "date").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    return ledger.join(opening, ["account_id", "date"]).select(
-        "account_id",
-        order_col,
-        "date",
-        "amount",
-        (F.col("_opening") + F.sum("amount").over(within)).cast(MONEY).alias("balance"),
-    )
+    ensure_checkpoint_dir(ledger.sparkSession)
+    rows = ledger.select("account_id", order_col, "date", "amount").checkpoint()
+    return running_totals(rows, ["account_id"], ["date", order_col], {"balance": (F.sum, "amount")}).withColumn("balance", F.col("balance").cast(MONEY))
 
 
 def _monthly_flows(ledger: DataFrame) -> DataFrame:

@@ -81,3 +81,14 @@ def search_ledger(
     for name, bound in (at_least or {}).items():
         cond = cond & (F.col(name) >= F.lit(bound))
     return ledger.filter(cond)
+
+
+def statement_view(ledger: DataFrame, currency: str = "€") -> DataFrame:
+    """The statement table as a user reads it: dates as text, columns under their display names."""
+    return ledger.select(
+        F.date_format("date", "yyyy-MM-dd").alias("Date"),
+        F.col("payment_party").alias("Payment Party"),
+        F.col("amount").alias(f"Amount [{currency}]"),
+        F.col("description").alias("Description"),
+        F.col("category").alias("Category"),
+    )

@@ -176,6 +176,11 @@ def monthly_line_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_line_items(feed_ledger(spark, base_dir))
 
 
+def statement_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger under display names, account by account."""
+    return ledger_ops.statement_view(feed_ledger(spark, base_dir))
+
+
 def running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return balances.running_balance(feed_ledger(spark, base_dir))
 

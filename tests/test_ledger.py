@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tallybook.operators import balances, ledger as ledger_ops, ordering, reports
 from tallybook.plans import feed
@@ -156,3 +157,18 @@ def test_savings_rate(spark):
     summary = spark.createDataFrame(rows, "account_id long, month date, income decimal(18,2), internal decimal(18,2)")
     got = {r.account_id: (r.saved, r.rate) for r in balances.savings_rate(summary).collect()}
     assert got == {1: (Decimal("300.00"), 15.0), 2: (Decimal("-50.00"), None), 3: (Decimal("-25.00"), -25.0)}
+
+
+def test_running_totals_do_not_depend_on_slices(spark):
+    """One made-up account-day of many rows, dealt over several tasks, with a null key beside it."""
+    from tallybook.operators.running import numbered, running_totals
+
+    rows = [(None if i % 5 == 0 else 1, i * 7919 % 2003, i) for i in range(2003)]
+    frame = spark.createDataFrame(rows, "key long, place long, value long").repartition(3)
+    totals, want = {None: 0, 1: 0}, set()
+    for key, place, value in sorted(rows, key=lambda r: r[1]):
+        totals[key] += value
+        want.add((key, place, totals[key]))
+    placed = running_totals(frame, ["key"], ["place"], {"total": (F.sum, "value")})
+    assert {(r.key, r.place, r.total) for r in placed.collect()} == want
+    assert {r.n for r in numbered(frame, [], ["place"], "n").collect()} == set(range(1, 2004))
