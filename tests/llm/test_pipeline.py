@@ -15,7 +15,7 @@ def prose(seed: int, n: int = 80) -> str:
 def test_stages_drop_what_they_are_for(spark, tmp_path):
     passage = prose(777, 12)
     texts = {i: f"{prose(i)}\n{SHARED}" for i in range(8)}
-    texts |= {20: prose(20), 21: prose(20), 30: f"{prose(30)} {passage} {prose(31)}", 40: "too short", 41: None, 42: "", 43: "again and " * 200, 50: prose(50, 20_000)}
+    texts |= {20: prose(20), 21: prose(20), 30: f"{prose(30)} {passage} {prose(31)}", 40: "too short", 41: None, 42: "", 43: "again and " * 200, 50: prose(50, 9_000)}
     rows = [(i, t, "en" if i % 2 else None, None, None if t is None else len(t)) for i, t in texts.items()]
     tables = {
         "documents": spark.createDataFrame([*rows, rows[0]], SCHEMA),
