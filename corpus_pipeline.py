@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.llm import decontamination, line_dedup, near_duplicates, quality, sentencepieces
-from tallybook.sources.tables import new_output_dir, read_table
+from tallybook.sources.tables import ensure_checkpoint_dir, new_output_dir, read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject, with cutoffs proven on the labels."""
-    measured = quality.measure(docs)
+    ensure_checkpoint_dir(spark)
+    measured = quality.measure(docs).checkpoint()  # measuring costs far more than reading the measures back
     cutoffs = quality.fit_cutoffs(measured, read_table(spark, base_dir, "labels"))
     return quality.judge(measured, cutoffs).filter("_kept").select(*docs.columns)
 
