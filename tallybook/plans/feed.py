@@ -17,7 +17,7 @@ from tallybook.functions.rule_tree import compile_rule
 from tallybook.operators import balances, households, ledger as ledger_ops, ordering, reports
 from tallybook.operators.categorize import rule_hits as count_rule_hits, with_lowered_fields, lowered_fields
 from tallybook.operators.rule_checks import validate_rule_set as check_rules
-from tallybook.sources.postings import arrival_day, current_postings, merge_postings
+from tallybook.sources.postings import current_postings, merge_daily_batches, posting_table
 from tallybook.sources.tables import new_output_dir, read_table
 
 LEDGER_VIEW = list(ledger_ops.LEDGER_VIEW)
@@ -209,17 +209,13 @@ def validate_rule_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return check_rules(read_table(spark, base_dir, "category_rules"))
 
 
-def upsert_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merges the feed's daily arrival batches into a posting table keyed by
-    posting_id, written to the shared folder, and returns the table.
+def upsert_postings(spark: SparkSession, base_dir: str, days_per_merge: int = 366) -> DataFrame:
+    """Merges the feed's daily arrival batches, oldest first, into a new posting
+    table keyed by posting_id, and returns the table.
 
-    The keyed merge keeps the latest version of every posting; it is
-    associative, commutative and idempotent, so all daily batches merge in
-    one distributed pass with the same result as applying them day by day.
+    The feed is a backlog of years, so a merge takes up to ``days_per_merge``
+    days; a job that runs every day merges that day alone into the same table.
     """
-    postings = arrival_day(read_table(spark, base_dir, "postings"))
-    empty = postings.limit(0)
-    merged = merge_postings(empty, postings)
-    path = new_output_dir(spark, "postings")
-    merged.repartition("posting_id").sortWithinPartitions("posting_id").write.parquet(path)
-    return spark.read.parquet(path)
+    table = posting_table(spark, new_output_dir(spark, "postings"))
+    merge_daily_batches(table, read_table(spark, base_dir, "postings"), days_per_merge)
+    return table.read()

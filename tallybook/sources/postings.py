@@ -7,9 +7,18 @@ share its ``posting_id``.  Its current state is the row with the latest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallybook.sources.keyed_table import KeyedTable
+
+SECONDS_A_DAY = 86_400
+
+POSTING_SCHEMA = (
+    "posting_id long, account_id long, booked_on date, payment_party string, amount decimal(18,2), "
+    "description string, type_of_transfer string, category string, arrived_at timestamp"
+)
+
 POSTING_COLUMNS = (
     "posting_id",
     "account_id",
@@ -34,20 +43,27 @@ def current_postings(postings: DataFrame) -> DataFrame:
     return postings.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")
 
 
-def merge_postings(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into a posting table keyed by posting_id.
+def posting_table(spark: SparkSession, path: str, parts: int = 16) -> KeyedTable:
+    """The stored posting table at ``path``: one row per posting_id, its latest version.
 
     A new posting_id is inserted; a present one is replaced only by a row with
-    a later ``arrived_at``.  The merge is associative, commutative and
-    idempotent, so re-running a batch, or merging batches out of order, gives
-    the same table.
+    a later ``arrived_at``.  Merging a batch again, or batches out of order,
+    gives the same table.  ``parts`` is fixed once the table exists; choose it
+    so that a part is some gigabytes.
     """
-    cols = list(POSTING_COLUMNS)
-    return current_postings(table.select(*cols).unionByName(batch.select(*cols)))
+    return KeyedTable(spark, path, POSTING_SCHEMA, f"pmod(xxhash64(posting_id), {parts})", current_postings)
+
 
+def merge_daily_batches(table: KeyedTable, postings: DataFrame, days_per_merge: int = 1) -> None:
+    """Merges ``postings`` by the UTC day of ``arrived_at``, oldest first.
 
-def arrival_day(postings: DataFrame) -> DataFrame:
-    """Adds the UTC arrival day that defines a posting's daily batch."""
-    wall_clock = F.col("arrived_at").cast("timestamp_ntz")
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), wall_clock)
-    return postings.withColumn("arrival_day", F.to_date(utc))
+    A backlog of years can take many days in one merge: each merge reads the
+    parts it touches, so fewer merges rewrite the table less often.
+    """
+    day = F.floor(F.unix_seconds("arrived_at") / SECONDS_A_DAY)
+    days = sorted(r.day for r in postings.select(day.alias("day")).distinct().collect())
+    for first in range(0, len(days), days_per_merge):
+        span = days[first : first + days_per_merge]
+        # Bounds on the column itself reach the Parquet scan.
+        start, end = (F.timestamp_seconds(F.lit(d * SECONDS_A_DAY)) for d in (span[0], span[-1] + 1))
+        table.merge(postings.filter((F.col("arrived_at") >= start) & (F.col("arrived_at") < end)))

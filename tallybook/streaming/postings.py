@@ -2,41 +2,32 @@
 
 Postings arrive in arrival order, with exact replays and later corrections
 of the same ``posting_id``, some hundreds of days after booking.  No
-watermark is used: no late row may be dropped.  A stateful operator keyed
-by ``posting_id`` keeps each posting's current version in the state store
-and emits only versions newer than it.
-
-* ``start_posting_upsert`` appends every newer version to a table;
-  ``current_posting_table`` reads it as one row per posting_id.
-* ``start_monthly_category_net`` appends signed deltas per account, month
-  and category: a correction retracts its old contribution and adds the
-  new one, a replay adds nothing.  ``monthly_category_net_table`` sums them.
-
-Both write through Spark's file sink with a checkpoint, so a stopped and
-restarted query resumes exactly once.
+watermark is used: no late row may be dropped.  Each micro-batch is merged
+into stored tables that hold one row per key at any time:
+
+* ``start_posting_upsert`` keeps the latest version of every posting;
+* ``start_monthly_category_net`` keeps the net per account, month and
+  category.  A correction takes its old version's amount out again and a
+  replay adds nothing.
+
+A query that stopped anywhere, also between a merge and Spark's own record of
+the batch, resumes from its checkpoint and merges each batch once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallybook.columns import MONEY
-from tallybook.functions.tasks import ship_by_value
+from tallybook.functions.dates import month_start
 from tallybook.operators.categorize import categorize
-from tallybook.sources.postings import POSTING_COLUMNS, current_postings
-
-ship_by_value(__name__)
+from tallybook.sources.keyed_table import KeyedTable
+from tallybook.sources.postings import POSTING_SCHEMA, current_postings, posting_table
 
-POSTING_SCHEMA = (
-    "posting_id long, account_id long, booked_on date, payment_party string, amount decimal(18,2), "
-    "description string, type_of_transfer string, category string, arrived_at timestamp"
-)
+LABELLED_SCHEMA = "posting_id long, account_id long, month date, category string, amount decimal(18,2), arrived_at timestamp"
+NET_SCHEMA = "account_id long, month date, category string, net decimal(18,2), rows long"
 
 
 def read_posting_stream(spark: SparkSession, input_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
@@ -48,109 +39,68 @@ def read_posting_stream(spark: SparkSession, input_dir: str, max_files_per_trigg
     )
 
 
-def _newer_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    latest = rows.loc[[rows["_version"].idxmax()]]
-    version = int(latest["_version"].iloc[0])
-    if state.exists and version <= state.get[0]:
-        return
-    state.update((version,))
-    yield latest.drop(columns=["_version"])
-
-
 def start_posting_upsert(stream: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Appends each posting version newer than the stored one to ``table_dir``."""
-    versions = stream.select(*POSTING_COLUMNS).withColumn("_version", F.unix_micros("arrived_at"))
-    newer = versions.groupBy("posting_id").applyInPandasWithState(
-        _newer_versions, POSTING_SCHEMA, "version long", "append", GroupStateTimeout.NoTimeout
-    )
-    return (
-        newer.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table_dir)
-    )
-
-
-def current_posting_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per posting_id: its latest version written by the stream."""
-    return current_postings(spark.read.schema(POSTING_SCHEMA).parquet(table_dir))
+    """Merges each micro-batch into the posting table at ``table_dir``."""
 
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        posting_table(rows.sparkSession, table_dir).merge(rows)
 
-DELTA_SCHEMA = "account_id long, month_day int, category string, cents long, rows int"
+    return _start(stream, merge, checkpoint_dir)
 
 
-def _category_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    latest = rows.loc[rows["_version"].idxmax()]
-    version = int(latest["_version"])
-    out = []
-    if state.exists:
-        old_version, account, month_day, category, cents = state.get
-        if version <= old_version:
-            return
-        out.append((account, month_day, category, -cents, -1))
-    new = (int(latest["account_id"]), int(latest["month_day"]), latest["category"], int(latest["cents"]))
-    out.append((*new, 1))
-    state.update((version, *new))
-    yield pd.DataFrame(out, columns=["account_id", "month_day", "category", "cents", "rows"])
+def current_posting_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per posting_id: its latest version so far."""
+    return posting_table(spark, table_dir).read()
 
 
 def start_monthly_category_net(
     stream: DataFrame, accounts: DataFrame, rules: DataFrame, table_dir: str, checkpoint_dir: str
 ) -> StreamingQuery:
-    """Appends signed (account, month, category) deltas for every newer posting version.
+    """Keeps the net per account, month and category at ``table_dir`` current.
 
-    Each version is categorised as the ledger does (bank category kept,
-    else the account's rules, else the fallback by sign) before the state
-    step, through a stream-static join with ``accounts``.
+    Each version is categorised as the ledger does (bank category kept, else
+    the account's rules, else the fallback by sign) when it arrives, and
+    stored with its category, so that a correction takes out what was added
+    even if the rules have changed since.
     """
     with_sets = stream.join(accounts.select("account_id", "rule_set_id"), "account_id", "left")
-    labelled = categorize(
-        with_sets.withColumns(
-            {
-                "payment_party": F.coalesce("payment_party", F.lit("")),
-                "description": F.coalesce("description", F.lit("")),
-            }
-        ),
-        rules,
-        keep_existing="category",
-        out_col="_label",
-    )
-    shaped = labelled.select(
-        "posting_id",
-        "account_id",
-        F.datediff(F.trunc("booked_on", "month"), F.lit("1970-01-01").cast("date")).alias("month_day"),
-        F.col("_label").alias("category"),
-        (F.col("amount") * 100).cast("long").alias("cents"),
-        F.unix_micros("arrived_at").alias("_version"),
-    )
-    deltas = shaped.groupBy("posting_id").applyInPandasWithState(
-        _category_deltas,
-        DELTA_SCHEMA,
-        "version long, account_id long, month_day int, category string, cents long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return (
-        deltas.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table_dir)
+    texts = {c: F.coalesce(c, F.lit("")) for c in ("payment_party", "description")}
+    labelled = categorize(with_sets.withColumns(texts), rules, keep_existing="category", out_col="_label").select(
+        "posting_id", "account_id", month_start(F.col("booked_on")).alias("month"), F.col("_label").alias("category"), "amount", "arrived_at"
     )
 
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        merge_monthly_net(rows.sparkSession, table_dir, rows, f"{checkpoint_dir}#{batch_id}")
+
+    return _start(labelled, merge, checkpoint_dir)
+
+
+def merge_monthly_net(spark: SparkSession, table_dir: str, labelled: DataFrame, batch: str) -> None:
+    """Merges one batch of categorised posting versions, then what it changed in the sums.
+
+    If the run stops between the two merges, running the batch again skips the
+    first and finishes the second.
+    """
+    versions = KeyedTable(spark, f"{table_dir}/versions", LABELLED_SCHEMA, "pmod(xxhash64(posting_id), 16)", current_postings)
+    versions.merge(labelled, batch)
+    signed = versions.changes(batch).withColumn("net", F.col("amount") * F.col("change")).withColumnRenamed("change", "rows")
+    changed = _sum_by_category(signed).filter((F.col("net") != 0) | (F.col("rows") != 0))
+    _net_table(spark, table_dir).merge(changed, batch)
+
 
 def monthly_category_net_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current net per account, month and category from the appended deltas."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(table_dir)
-    sums = deltas.groupBy("account_id", "month_day", "category").agg(
-        F.sum("cents").alias("cents"), F.sum("rows").alias("rows")
-    )
-    return sums.filter(F.col("rows") > 0).select(
-        "account_id",
-        F.date_add(F.lit("1970-01-01").cast("date"), F.col("month_day")).alias("month"),
-        "category",
-        (F.col("cents").cast("decimal(20,0)") / F.lit(100)).cast(MONEY).alias("net"),
-    )
+    """Current net per account, month and category that has postings."""
+    return _net_table(spark, table_dir).read().filter(F.col("rows") > 0).drop("rows")
+
+
+def _net_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    # Most postings arrive soon after booking, so a batch rewrites few months.
+    return KeyedTable(spark, f"{table_dir}/net", NET_SCHEMA, "date_format(month, 'yyyy-MM')", _sum_by_category)
+
+
+def _sum_by_category(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("account_id", "month", "category").agg(F.sum("net").cast(MONEY).alias("net"), F.sum("rows").alias("rows"))
+
+
+def _start(rows: DataFrame, merge, checkpoint_dir: str) -> StreamingQuery:
+    return rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
