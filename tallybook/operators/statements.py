@@ -168,6 +168,12 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).select("file_id", "line_no", *LEDGER_KEY)
 
 
+def typed_lines(parsed: DataFrame) -> DataFrame:
+    """Every line with its values, or with the reason for which it is rejected."""
+    values = [F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in LEDGER_KEY[1:]]
+    return parsed.select("file_id", "line_no", "account_id", *values, "reason")
+
+
 def statement_ledger(parsed: DataFrame, accounts: DataFrame, rules: DataFrame) -> DataFrame:
     """One categorised row per distinct accepted (account, date, party, type,
     description, amount); identical lines of overlapping exports count once."""

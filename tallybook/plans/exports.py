@@ -8,9 +8,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.functions.csv_records import csv_lines
 from tallybook.operators import statements as st
+from tallybook.sources.statement_files import read_csv_folder
 from tallybook.sources.tables import new_output_dir, read_table
 
 
@@ -42,6 +44,17 @@ def ingest_csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_ledger(spark, base_dir, st.parse_lines(csv_lines(uploads), read_table(spark, base_dir, "statement_profiles")))
 
 
+def read_statements(spark: SparkSession, folder: str, uploads: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Typed lines of the ``.csv`` files in ``folder``, rejected ones with their reason.
+
+    ``uploads`` gives each file's ``upload_id``, ``account_id`` and
+    ``profile_id`` by its ``file_name``; other files are left out.
+    """
+    known = uploads.select("file_name", F.col("upload_id").alias("file_id"), "account_id", "profile_id")
+    lines = read_csv_folder(spark, folder).join(known, "file_name")
+    return st.typed_lines(st.parse_lines(lines, profiles)).withColumnRenamed("file_id", "upload_id")
+
+
 def _write_ledger(spark: SparkSession, base_dir: str, parsed: DataFrame) -> DataFrame:
     parsed = parsed.persist()
     out = new_output_dir(spark, "statement_ledger")
