@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.columns import RULE_FIELDS, UNKNOWN_INCOME, UNKNOWN_PAYMENT
+from tallybook.columns import MONEY, RULE_FIELDS, UNKNOWN_INCOME, UNKNOWN_PAYMENT
 from tallybook.functions import rule_tree
 from tallybook.functions.rule_tree import build_tree, postfix
 from tallybook.functions.tasks import ship_by_value
@@ -127,3 +127,25 @@ def rule_hits(df: DataFrame, rules: DataFrame) -> DataFrame:
     return distinct_rules(rules).join(counts, ["rule_set_id", "position"], "left").select(
         *RULE_COLUMNS, F.coalesce("matched", F.lit(0)).alias("matched"), F.coalesce("won", F.lit(0)).alias("won")
     )
+
+
+def rule_conflicts(df: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows that a rule takes from later rules of another category, per pair of such rules.
+
+    ``df`` is as for ``rule_hits``, with ``amount``.  A row that several rules
+    lose to the first one counts for each of them.
+    """
+    matching = _with_texts(
+        lambda texts: F.transform(F.filter("_rules", lambda r: _holds(r, texts)), lambda r: F.struct(r["position"], r["category"]))
+    )
+    hits = df.join(rule_sets(rules), "rule_set_id").select("rule_set_id", "amount", matching.alias("_hits")).filter(F.size("_hits") > 1)
+    first = F.get("_hits", F.lit(0))
+    lost = F.filter("_hits", lambda hit: hit["category"] != first["category"])
+    pairs = hits.select("rule_set_id", "amount", first.alias("won"), F.explode(lost).alias("lost"))
+    return pairs.groupBy(
+        "rule_set_id",
+        F.col("won.position").alias("position"),
+        F.col("won.category").alias("category"),
+        F.col("lost.position").alias("lost_position"),
+        F.col("lost.category").alias("lost_category"),
+    ).agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").cast(MONEY).alias("total"))

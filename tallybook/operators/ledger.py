@@ -38,6 +38,19 @@ def ledger_from_postings(postings: DataFrame, accounts: DataFrame, rules: DataFr
     )
 
 
+def complete_ledger(feed: DataFrame, files: DataFrame) -> DataFrame:
+    """The feed's ledger and those bookings of statement files that it lacks.
+
+    A file row is left out if some feed row equals it in account, date, texts
+    and amount.  ``source`` says where a row is from; file rows have no
+    ``posting_id``.  ``feed`` is read twice, so hand over a written table.
+    """
+    key = ["account_id", "date", "payment_party", "type_of_transfer", "description", "amount"]
+    missing = files.join(feed.select(*key), key, "left_anti").withColumn("posting_id", F.lit(None).cast("long"))
+    columns = ["account_id", "source", "posting_id", *key[1:], "category"]
+    return feed.withColumn("source", F.lit("feed")).select(*columns).unionByName(missing.withColumn("source", F.lit("file")).select(*columns))
+
+
 def is_internal(category: Column | None = None, categories: Sequence[str] | Column = (INTERNAL_CATEGORY,)) -> Column:
     """True for transfers between the holder's own accounts; null category is not internal.
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.csv_records import csv_lines
 from tallybook.operators import statements as st
+from tallybook.operators.ledger import complete_ledger as merge_ledgers
+from tallybook.plans.feed import ledger_from_postings
 from tallybook.sources.statement_files import read_csv_folder
 from tallybook.sources.tables import new_output_dir, read_table
 
@@ -38,10 +40,22 @@ def ingest_statement_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_ledger(spark, base_dir, parsed_lines(spark, base_dir))
 
 
-def ingest_csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same from ``csv_uploads``, whose rows hold whole CSV files as text."""
+def parsed_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of ``csv_uploads``, whose rows hold whole CSV files as text, parsed like statement lines."""
     uploads = read_table(spark, base_dir, "csv_uploads").withColumnRenamed("upload_id", "file_id")
-    return _write_ledger(spark, base_dir, st.parse_lines(csv_lines(uploads), read_table(spark, base_dir, "statement_profiles")))
+    return st.parse_lines(csv_lines(uploads), read_table(spark, base_dir, "statement_profiles"))
+
+
+def ingest_csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same from ``csv_uploads``."""
+    return _write_ledger(spark, base_dir, parsed_uploads(spark, base_dir))
+
+
+def complete_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One ledger of the bank feed, the statement exports and the CSV uploads, shared bookings counted once."""
+    lines = parsed_lines(spark, base_dir).unionByName(parsed_uploads(spark, base_dir), allowMissingColumns=True)
+    files = st.statement_ledger(lines, read_table(spark, base_dir, "accounts"), read_table(spark, base_dir, "category_rules"))
+    return merge_ledgers(ledger_from_postings(spark, base_dir), files)
 
 
 def read_statements(spark: SparkSession, folder: str, uploads: DataFrame, profiles: DataFrame) -> DataFrame:

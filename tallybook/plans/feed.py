@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.rule_tree import compile_rule
 from tallybook.operators import balances, households, ledger as ledger_ops, ordering, reports
-from tallybook.operators.categorize import rule_hits as count_rule_hits, with_lowered_fields, lowered_fields
+from tallybook.operators.categorize import lowered_fields, rule_conflicts as find_conflicts, rule_hits as count_rule_hits, with_lowered_fields
 from tallybook.operators.rule_checks import validate_rule_set as check_rules
+from tallybook.sources import postings as versions
 from tallybook.sources.postings import current_postings, merge_daily_batches, posting_table
 from tallybook.sources.tables import new_output_dir, read_table
 
@@ -88,6 +89,13 @@ def rule_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_rule_hits(rows, rules)
 
 
+def rule_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of rules of which the earlier takes current postings from the later, to find rules in the wrong order."""
+    current = current_postings(read_table(spark, base_dir, "postings"))
+    rows = current.join(read_table(spark, base_dir, "accounts").select("account_id", "rule_set_id"), "account_id")
+    return find_conflicts(rows, read_table(spark, base_dir, "category_rules"))
+
+
 # The rule that selects grocery postings.
 GROCERY_RULE = '{"or": {"payment_party": ["market", "grocer"], "description": ["veg box"]}}'
 
@@ -219,3 +227,8 @@ def upsert_postings(spark: SparkSession, base_dir: str, days_per_merge: int = 36
     table = posting_table(spark, new_output_dir(spark, "postings"))
     merge_daily_batches(table, read_table(spark, base_dir, "postings"), days_per_merge)
     return table.read()
+
+
+def posting_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All versions of the feed's postings, so that a report can be repeated as of a past moment."""
+    return versions.posting_history(read_table(spark, base_dir, "postings"))

@@ -43,6 +43,24 @@ def current_postings(postings: DataFrame) -> DataFrame:
     return postings.withColumn("_v", F.row_number().over(w)).filter(F.col("_v") == 1).drop("_v")
 
 
+def posting_history(postings: DataFrame) -> DataFrame:
+    """Every version of every posting with the time in which it was current.
+
+    ``valid_from`` is its arrival and ``valid_to`` that of the next version,
+    null for the latest; ``version`` counts from 1.  Replays add nothing.
+    """
+    w = Window.partitionBy("posting_id").orderBy("arrived_at")
+    before = postings.withColumn("_before", F.lag("arrived_at").over(w))
+    versions = before.filter(F.col("_before").isNull() | (F.col("_before") != F.col("arrived_at")))
+    return versions.select(
+        "posting_id",
+        F.row_number().over(w).alias("version"),
+        *POSTING_COLUMNS[1:-1],
+        F.col("arrived_at").alias("valid_from"),
+        F.lead("arrived_at").over(w).alias("valid_to"),
+    )
+
+
 def posting_table(spark: SparkSession, path: str, parts: int = 16) -> KeyedTable:
     """The stored posting table at ``path``: one row per posting_id, its latest version.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
+from decimal import Decimal
 
 from tallybook.functions.csv_records import csv_lines
+from tallybook.operators.ledger import complete_ledger
 from tallybook.plans import exports
 from tallybook.sources.statement_files import read_csv_folder
 from tallybook.sources.tables import new_output_dir, read_table
@@ -57,3 +60,33 @@ def test_statement_folder_equals_uploaded_texts(spark, odd_dir):
     ledger = exports.ingest_csv_uploads(spark, odd_dir).drop("category")
     accepted = typed.filter("reason IS NULL").select(*ledger.columns).distinct()
     assert accepted.exceptAll(ledger).count() == 0 and ledger.exceptAll(accepted).count() == 0
+
+
+def test_complete_ledger_counts_shared_bookings_once(spark):
+    day = dt.date(2024, 5, 2)
+    # Made-up bookings: two equal ones in the feed, of which an export shows one, and texts that differ a little.
+    twins = [(1, n, day, "Kiosk", Decimal("-2.00"), "", "Card", "Food") for n in (10, 11)]
+    feed = spark.createDataFrame(
+        twins + [(2, 12, day, "Kiosk", Decimal("-3.00"), "", "Card", "Food")],
+        "account_id long, posting_id long, date date, payment_party string, amount decimal(18,2), description string, type_of_transfer string, category string",
+    )
+    files = spark.createDataFrame(
+        [(a, day, party, "Card", "", Decimal(amount), "Other") for a, party, amount in [(1, "Kiosk", "-2.00"), (1, "kiosk", "-2.00"), (1, "Kiosk", "-3.00")]],
+        "account_id long, date date, payment_party string, type_of_transfer string, description string, amount decimal(18,2), category string",
+    )
+    got = {(r.account_id, r.source, r.posting_id, r.payment_party, str(r.amount), r.category) for r in complete_ledger(feed, files).collect()}
+    assert got == {
+        (1, "feed", 10, "Kiosk", "-2.00", "Food"),
+        (1, "feed", 11, "Kiosk", "-2.00", "Food"),
+        (2, "feed", 12, "Kiosk", "-3.00", "Food"),
+        (1, "file", None, "kiosk", "-2.00", "Other"),
+        (1, "file", None, "Kiosk", "-3.00", "Other"),
+    }
+
+
+def test_complete_ledger_of_all_sources(spark, small_dir):
+    counts = dict(exports.complete_ledger(spark, small_dir).groupBy("source").count().collect())
+    key = exports.st.LEDGER_KEY
+    files = exports.ingest_statement_exports(spark, small_dir).unionByName(exports.ingest_csv_uploads(spark, small_dir)).select(*key)
+    feed = exports.ledger_from_postings(spark, small_dir)
+    assert counts == {"feed": feed.count(), "file": files.subtract(feed.select(*key)).count()}
