@@ -42,6 +42,6 @@ def household_recurring(ledger: DataFrame, settings: DataFrame, order: Sequence[
     """
     members = settings.filter("household_id IS NOT NULL").select("account_id", "household_id").distinct()
     book = ledger.join(members, "account_id").withColumnsRenamed({"account_id": "member_id", "household_id": "account_id"})
-    series_rows, verdicts = find_series(book.persist(), order)
+    series_rows, verdicts = find_series(book.persist())
     members_of = series_rows.groupBy(*SERIES_KEYS).agg(F.count_distinct("member_id").cast("int").alias("accounts"))
     return detected_schedules(series_rows, verdicts, order).join(members_of, SERIES_KEYS).withColumnRenamed("account_id", "household_id")

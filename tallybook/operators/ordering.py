@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallybook.operators.running import numbered
 from tallybook.sources.tables import ensure_checkpoint_dir
 
 
@@ -43,3 +44,31 @@ def page_ledger(ledger: DataFrame, page: int = 0, size: int = 20, order_col: str
     own = Window.partitionBy("account_id").orderBy("date", order_col)
     ranked = ledger.withColumn("position", F.row_number().over(own))
     return ranked.filter((F.col("position") <= (page + 1) * size) & (F.col("position") > page * size))
+
+
+def write_pages(ledger: DataFrame, path: str, size: int = 20, order_col: str = "posting_id") -> None:
+    """Stores the ledger below ``path`` with each row's ``position`` and ``page`` in its account.
+
+    Rows are numbered once, in (date, ``order_col``) order from 1; pages count
+    from 0.  Files are sorted by account and position, so reading one page
+    skips all row groups but those that hold it, however deep the page lies.
+    An account of any size spreads over several files.  ``ledger`` is read
+    twice.
+    """
+    placed = numbered(ledger, ["account_id"], ["date", order_col], "position")
+    paged = placed.withColumn("page", F.floor((F.col("position") - 1) / size))
+    paged.repartitionByRange("account_id", "position").sortWithinPartitions("account_id", "position").write.parquet(path)
+
+
+def read_page(stored: DataFrame, account_id: int, page: int) -> DataFrame:
+    """One page of one account from a table of :func:`write_pages`; a negative page counts from the account's last."""
+    own = stored.filter(F.col("account_id") == account_id)
+    if page < 0:
+        page += 1 + (own.agg(F.max("page")).first()[0] or 0)
+    return own.filter(F.col("page") == page)
+
+
+def last_pages(stored: DataFrame) -> DataFrame:
+    """The last page of every account, which may hold fewer rows than the others."""
+    last = stored.groupBy("account_id").agg(F.max("page").alias("page"))
+    return stored.join(last, ["account_id", "page"])

@@ -9,7 +9,8 @@
    ``0.1 * max(mean description length, 10)`` are linked, and components of
    three or more rows are candidate series.
 3. Gaps between consecutive rows of a series, scored by the local outlier
-   factor (Breunig et al., 2000) with five neighbours.
+   factor (Breunig et al., 2000) with five neighbours.  Neighbours are sought
+   among days and different gaps, so no task sorts the rows of a series.
 4. A series is regular when the inlier gaps' sample deviation is at most 4
    days and their floored median is positive; the median gives the step.
 
@@ -87,10 +88,33 @@ def cluster_descriptions(grouped: DataFrame) -> DataFrame:
 
 
 def payment_gaps(series_rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Rows of non-null series with the days since the previous row."""
+    """Rows of non-null series with the days since the previous row.
+
+    Only the first row of a day can have a gap other than zero, so neighbours
+    are sought among a series' days, not among its rows: a series of any size
+    has few days.  ``order`` must tell the rows of a day apart; where it
+    doesn't, use :func:`gap_counts`.  ``series_rows`` is read twice.
+    """
     rows = series_rows.filter(F.col("series").isNotNull())
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("date", *order)
-    return rows.withColumn("gap_days", F.datediff(F.col("date"), F.lag("date").over(w)).cast("int"))
+    position = F.struct(*order)
+    days = rows.groupBy(*SERIES_KEYS, "date").agg(F.min(position).alias("_first"))
+    days = days.withColumn("_gap", _days_since_previous())
+    gap = F.when(position.eqNullSafe(F.col("_first")), F.col("_gap")).otherwise(F.lit(0))
+    return rows.join(days, [*SERIES_KEYS, "date"]).withColumn("gap_days", gap).drop("_first", "_gap")
+
+
+def gap_counts(series_rows: DataFrame) -> DataFrame:
+    """How often (``n``) each gap of :func:`payment_gaps` occurs in a series, without ordering its rows."""
+    days = series_rows.filter(F.col("series").isNotNull()).groupBy(*SERIES_KEYS, "date").agg(F.count(F.lit(1)).alias("_rows"))
+    first = F.struct(_days_since_previous().alias("gap_days"), F.lit(1).cast("long").alias("n"))
+    others = F.struct(F.lit(0).alias("gap_days"), (F.col("_rows") - 1).alias("n"))
+    gaps = days.withColumn("_gaps", F.array(first, others)).select(*SERIES_KEYS, F.inline("_gaps")).filter("n > 0")
+    return gaps.groupBy(*SERIES_KEYS, "gap_days").agg(F.sum("n").alias("n"))
+
+
+def _days_since_previous() -> Column:
+    previous = F.lag("date").over(Window.partitionBy(*SERIES_KEYS).orderBy("date"))
+    return F.datediff(F.col("date"), previous).cast("int")
 
 
 OFFSETS = [o for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o != 0]
@@ -113,19 +137,23 @@ def _at_offset(values: Column, off: Column) -> Column:
     return F.element_at(values, off + NEIGHBOURS + 1)
 
 
-def gap_outliers(gaps: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Adds ``lof`` and ``outlier`` to each gap row.
+def score_gaps(counts: DataFrame) -> DataFrame:
+    """Adds ``lof`` and ``outlier`` to each different gap of a series (``gap_days, n``).
 
-    In a series with at least six gaps, a gap's five nearest other gaps (ties
-    by smaller value) lie among the five before and after it in sorted
-    order.  So neighbours, their k-distances and their densities all come
-    from ``lag``/``lead`` over one sorted window per series: three window
-    passes over a single shuffle, and no self-join of a series.
+    Equal gaps have equal scores.  In a series with at least six gaps, a
+    gap's five nearest other gaps (ties by smaller value) lie among the five
+    before and after it in sorted order, so of equal gaps six stand for all.
+    Neighbours, their k-distances and their densities all come from
+    ``lag``/``lead`` over one sorted window per series: three window passes
+    over a single shuffle, and no self-join of a series.
     """
-    scored_rows = gaps.filter(F.col("gap_days").isNotNull())
-    scored_rows = scored_rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*SERIES_KEYS)))
-    scored_rows = scored_rows.filter(F.col("_n") > NEIGHBOURS).withColumn("_g", F.col("gap_days").cast("double"))
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("gap_days", "date", *order)
+    gap = F.col("gap_days").cast("double")
+    # A series' first row has no gap, so it is kept apart from the others.
+    peers = Window.partitionBy(*SERIES_KEYS, "_known")
+    w = peers.orderBy("gap_days", "_copy")
+    counted = counts.withColumns({"_known": gap.isNotNull(), "_g": gap}).withColumn("_n", F.sum("n").over(peers))
+    copies = F.sequence(F.lit(0), F.least(F.col("n"), F.lit(NEIGHBOURS + 1)).cast("int") - 1)
+    scored_rows = counted.withColumn("_copy", F.explode(copies))
 
     values = scored_rows.withColumn("_vals", _shifted("_g", w))
     candidates = F.filter(
@@ -140,7 +168,7 @@ def gap_outliers(gaps: DataFrame, order: Sequence[str]) -> DataFrame:
         lambda c: c["val"].isNotNull(),
     )
     nearest = values.withColumn("_nb", F.slice(F.array_sort(candidates, _order_pairs), 1, NEIGHBOURS)).withColumn(
-        "_kdist", F.element_at("_nb", NEIGHBOURS)["dist"]
+        "_kdist", F.get("_nb", F.lit(NEIGHBOURS - 1))["dist"]
     )
     reach = nearest.withColumn("_kds", _shifted("_kdist", w)).withColumn(
         "_lrd",
@@ -159,9 +187,16 @@ def gap_outliers(gaps: DataFrame, order: Sequence[str]) -> DataFrame:
         "lof",
         F.aggregate("_nb", F.lit(0.0), lambda acc, x: acc + _at_offset(F.col("_lrds"), x["off"])) / NEIGHBOURS / F.col("_lrd"),
     )
-    scored = lof.select(*SERIES_KEYS, "date", *order, "lof")
-    out = gaps.join(scored, SERIES_KEYS + ["date", *order], "left")
-    return out.withColumn("outlier", F.coalesce(F.col("lof") > F.lit(LOF_LIMIT), F.lit(False)))
+    score = F.when(F.col("_known") & (F.col("_n") > NEIGHBOURS), F.col("lof"))
+    scored = lof.filter("_copy = 0").select(*counts.columns, score.alias("lof"))
+    return scored.withColumn("outlier", F.coalesce(F.col("lof") > F.lit(LOF_LIMIT), F.lit(False)))
+
+
+def gap_outliers(gaps: DataFrame) -> DataFrame:
+    """Adds ``lof`` and ``outlier`` to each row of :func:`payment_gaps`, which is read twice."""
+    scores = score_gaps(gaps.groupBy(*SERIES_KEYS, "gap_days").agg(F.count(F.lit(1)).alias("n"))).drop("n")
+    known = scores.filter(F.col("gap_days").isNotNull())
+    return gaps.join(known, [*SERIES_KEYS, "gap_days"], "left").withColumn("outlier", F.coalesce("outlier", F.lit(False)))
 
 
 def _order_pairs(x: Column, y: Column) -> Column:
@@ -177,20 +212,20 @@ def _order_pairs(x: Column, y: Column) -> Column:
     )
 
 
-def _deviation(days: Column) -> Column:
+def _deviation(days: Column, times: Column) -> Column:
     """Sample deviation of whole numbers, from exact sums, so that the order of rows can't change its last digits."""
-    n, total = F.count(days), F.sum(days)
-    return F.when(n > 1, F.sqrt((n * F.sum(days * days) - total * total) / (n * (n - 1))))
+    n, total = F.sum(F.when(days.isNotNull(), times)), F.sum(days * times)
+    return F.when(n > 1, F.sqrt((n * F.sum(days * days * times) - total * total) / (n * (n - 1))))
 
 
-def regular_series(outliers: DataFrame) -> DataFrame:
-    """Verdict and inferred step of every candidate series."""
+def regular_series(scored: DataFrame) -> DataFrame:
+    """Verdict and inferred step of every candidate series, from its gaps and how often each occurs (``n``)."""
     inlier = F.col("gap_days").isNotNull() & ~F.col("outlier")
-    stats = outliers.groupBy(*SERIES_KEYS).agg(
-        F.count(F.lit(1)).cast("int").alias("samples"),
-        F.count_if(F.col("outlier")).cast("int").alias("outliers"),
-        _deviation(F.when(inlier, F.col("gap_days").cast("long"))).alias("gap_std"),
-        F.median(F.when(inlier, F.col("gap_days"))).alias("_median"),
+    stats = scored.groupBy(*SERIES_KEYS).agg(
+        F.sum("n").cast("int").alias("samples"),
+        F.sum(F.when(F.col("outlier"), F.col("n")).otherwise(0)).cast("int").alias("outliers"),
+        _deviation(F.when(inlier, F.col("gap_days").cast("long")), F.col("n")).alias("gap_std"),
+        F.percentile(F.when(inlier, F.col("gap_days")), 0.5, F.col("n")).alias("_median"),
     )
     d = F.floor("_median").cast("int")
     regular = (F.col("gap_std").isNull() | (F.col("gap_std") <= MAX_GAP_STD)) & F.coalesce(d > 0, F.lit(False))
@@ -241,20 +276,20 @@ def detected_schedules(series_rows: DataFrame, verdicts: DataFrame, order: Seque
     )
 
 
-def find_series(ledger: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def find_series(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ledger's rows with their party group and series, and the verdict on each series.
 
     The ledger has ``account_id``, ``date``, ``payment_party``,
-    ``description``, ``amount``, ``category`` and ``order``.
+    ``description``, ``amount`` and ``category``.
     """
     grouped = attach_party_group(ledger, cluster_parties(ledger)).persist()
     series_rows = cluster_descriptions(grouped).persist()
-    return series_rows, regular_series(gap_outliers(payment_gaps(series_rows, order), order))
+    return series_rows, regular_series(score_gaps(gap_counts(series_rows)))
 
 
 def detect_recurring(ledger: DataFrame, order: Sequence[str]) -> DataFrame:
     """The schedules behind a ledger's regular series."""
-    return detected_schedules(*find_series(ledger, order), order)
+    return detected_schedules(*find_series(ledger), order)
 
 
 def price_changes(series_rows: DataFrame, verdicts: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -49,20 +49,23 @@ def cluster_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _series_rows(spark, base_dir).select("account_id", "posting_id", "party_group", "series")
 
 
+def _payment_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    rows = _series_rows(spark, base_dir).select("account_id", "posting_id", "party_group", "series", "date")
+    return rec.payment_gaps(rows.checkpoint(), FEED_ORDER)
+
+
 def payment_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rec.payment_gaps(_series_rows(spark, base_dir), FEED_ORDER).select(
-        "account_id", "posting_id", "party_group", "series", "date", "gap_days"
-    )
+    return _payment_gaps(spark, base_dir).select("account_id", "posting_id", "party_group", "series", "date", "gap_days")
 
 
 def gap_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    gaps = rec.payment_gaps(_series_rows(spark, base_dir), FEED_ORDER)
-    return rec.gap_outliers(gaps, FEED_ORDER).select("account_id", "posting_id", "series", "gap_days", "lof", "outlier")
+    gaps = rec.gap_outliers(_payment_gaps(spark, base_dir))
+    return gaps.select("account_id", "posting_id", "series", "gap_days", "lof", "outlier")
 
 
 def regular_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    gaps = rec.payment_gaps(_series_rows(spark, base_dir), FEED_ORDER)
-    return rec.regular_series(rec.gap_outliers(gaps, FEED_ORDER))
+    return rec.regular_series(rec.score_gaps(rec.gap_counts(_series_rows(spark, base_dir))))
 
 
 def detected_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def household_recurring(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recurring_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """When a recurring payment changed its amount, and by how much."""
-    return rec.price_changes(*rec.find_series(feed_ledger(spark, base_dir).persist(), FEED_ORDER), FEED_ORDER)
+    return rec.price_changes(*rec.find_series(feed_ledger(spark, base_dir).persist()), FEED_ORDER)
 
 
 def suggest_categories(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +120,7 @@ FEED_END = FORECAST_FROM - datetime.timedelta(days=1)
 def _detected_with_last_dates(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The detected schedules and the latest date of each series, both written, since detection is costly."""
     ensure_checkpoint_dir(ledger.sparkSession)
-    series_rows, verdicts = rec.find_series(ledger, FEED_ORDER)
+    series_rows, verdicts = rec.find_series(ledger)
     return rec.detected_schedules(series_rows, verdicts, FEED_ORDER).checkpoint(), outlook.last_dates(series_rows).checkpoint()
 
 

@@ -81,6 +81,14 @@ def page_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def last_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest rows of each account: the last page of its statement table, read from stored pages."""
+    path = new_output_dir(spark, "pages")
+    ledger = feed_ledger(spark, base_dir).select("account_id", "posting_id", "date", "amount")
+    ordering.write_pages(ledger, path)
+    return ordering.last_pages(spark.read.parquet(path)).select("account_id", "posting_id", "position", "page", "date", "amount")
+
+
 def rule_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches and first-match wins of every rule over the current postings."""
     rules = read_table(spark, base_dir, "category_rules")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -184,8 +185,7 @@ CASES = [
 
 def test_gap_verdicts(spark):
     series = _series_from_gaps(spark, [c[0] for c in CASES])
-    gaps = rec.payment_gaps(series, ["posting_id"])
-    verdicts = {r.series: r for r in rec.regular_series(rec.gap_outliers(gaps, ["posting_id"])).collect()}
+    verdicts = {r.series: r for r in rec.regular_series(rec.score_gaps(rec.gap_counts(series))).collect()}
     for s, (gap_list, outliers, regular, months, days) in enumerate(CASES):
         v = verdicts[f"s{s}"]
         assert v.samples == len(gap_list) + 1
@@ -195,10 +195,17 @@ def test_gap_verdicts(spark):
     assert verdicts["s4"].gap_std == 4.0
 
 
-def test_lof_scores_match_formula(spark):
-    gaps_list = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30]
+BUSY = [(i * i) % 23 if i % 7 == 0 else 0 for i in range(150)]  # many payments a day
+
+
+@pytest.mark.parametrize("gaps_list", [CASES[0][0], [0] * 9 + [3], BUSY, [0, 1, 2, 3, 50, 51]])
+def test_lof_scores_match_formula(spark, gaps_list):
     series = _series_from_gaps(spark, [gaps_list])
-    scored = rec.gap_outliers(rec.payment_gaps(series, ["posting_id"]), ["posting_id"])
+    gaps = rec.payment_gaps(series, ["posting_id"])
+    in_order = [r.gap_days for r in gaps.orderBy("posting_id").collect()]
+    assert in_order == [None, *gaps_list]
+    assert {r.gap_days: r.n for r in rec.gap_counts(series).collect()} == Counter(in_order)
+    scored = rec.gap_outliers(gaps)
     got = sorted((r.gap_days, round(r.lof, 6)) for r in scored.collect() if r.gap_days is not None)
 
     pts = list(range(len(gaps_list)))

@@ -49,7 +49,7 @@ def test_household_series_spans_accounts(spark):
 
 
 def test_price_changes(spark):
-    got = price_changes(*find_series(_subscription(spark), ["posting_id"]), ["posting_id"]).collect()
+    got = price_changes(*find_series(_subscription(spark)), ["posting_id"]).collect()
     assert [(r.account_id, r.posting_id, r.date, r.previous_amount, r.amount, r.change_percent) for r in got] == [
         (2, 7, D(2024, 7, 3), M("-8.00"), M("-10.00"), 25.0)
     ]

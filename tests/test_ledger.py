@@ -117,6 +117,19 @@ def test_running_balance_and_sort(spark, odd_dir):
         assert got_page["position"].tolist() == list(range(1, len(first) + 1))
 
 
+def test_stored_pages_are_found_without_ranking(spark, tmp_path):
+    rows = [(a, 1000 * a + i, D(2022, 1, 1 + i % 9)) for a, n in ((1, 45), (2, 20), (3, 1)) for i in range(n)]
+    ordering.write_pages(spark.createDataFrame(rows, "account_id long, posting_id long, date date"), f"{tmp_path}/pages")
+    stored = spark.read.parquet(f"{tmp_path}/pages")
+    for account in (1, 2, 3, 4):
+        ids = [p for a, p, d in sorted(rows, key=lambda r: (r[2], r[1])) if a == account]
+        for page, want in ((0, ids[:20]), (2, ids[40:60]), (-1, ids[(len(ids) - 1) // 20 * 20 :])):
+            found = ordering.read_page(stored, account, page)
+            assert [r.posting_id for r in found.orderBy("position").collect()] == want
+    plan = ordering.read_page(stored, 1, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(page,2)" in plan and "Exchange" not in plan
+
+
 def test_months_spanned_rule(spark):
     df = spark.createDataFrame(
         [(1, D(2022, 1, 1)), (1, D(2022, 1, 16)), (2, D(2022, 1, 1)), (2, D(2022, 1, 17)), (3, D(2022, 1, 1)), (3, D(2022, 12, 1))],
