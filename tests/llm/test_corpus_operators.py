@@ -21,6 +21,7 @@ from tallybook.llm import (
     line_dedup,
     near_duplicates,
     quality,
+    queries,
     repeated_passages,
     secrets,
     sentencepieces,
@@ -258,6 +259,35 @@ def test_licences(documents, nothing, spark):
     assert licenses.find_licences(nothing).count() == 0
 
 
+def test_licences_match_a_plain_search(spark, tmp_path):
+    """Texts made up from the words of all notices, whole notices, and notices that are cut off."""
+    notices = licenses.PHRASES + licenses.NOTICES
+    vocabulary = sorted({w for n in notices for w in n.text.split()})
+    rng = np.random.default_rng(5)
+    rows = [(i, f"{n.text.title()}. {n.text}; {n.key_phrase}") for i, n in enumerate(notices)]
+    rows += [(100 + i, " ".join(n.text.split()[2:-2])) for i, n in enumerate(notices)]
+    rows += [(200 + i, " ".join(rng.choice(vocabulary[: 4 + i], 300))) for i in range(20)]
+    rows += [(300, "cc by " * 500), (301, None), (302, "by cc"), (303, "license"), (303, "license")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def places(text, wanted):
+        own = words(text)
+        return sorted((n.label, i) for n in wanted for k in [n.key_phrase.split()] for i in range(len(own)) if own[i : i + len(k)] == k)
+
+    found = licenses.find_licences(spark.read.parquet(f"{tmp_path}/documents.parquet")).collect()
+    got = Counter((r.doc_id, tuple(sorted((p.label, p.start) for p in r._licences.places))) for r in found)
+    assert got == Counter((i, tuple(places(t, notices))) for i, t in rows)
+    assert all(math.isclose(max(p.score for p in r._licences.places), 1) for r in found if r.doc_id < 100)
+
+    want = Counter()
+    for i, text in rows:
+        base = places(text, licenses.PHRASES)
+        starts = [start for _, start in base] or [None]
+        named = [",".join(sorted({label for label, _ in part})) for part in (base, places(text, notices))]
+        want[i, len(words(text)), len(base), min(starts), max(starts), *named] += 1
+    assert Counter(tuple(r)[:7] for r in queries.find_licences(spark, str(tmp_path)).collect()) == want
+
+
 def test_quality_measures_and_cutoffs(spark, documents, nothing):
     rows = {(r.doc_id, r._measures.n_words, r._measures.n_repeat_words) for r in quality.measure(documents).collect()}
     assert {(1, 0, 0), (3, 0, 0), (34, 4000, 4000)} <= rows
