@@ -9,6 +9,7 @@ shared checkpoint folder, so a lost executor never costs more than a stage.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,34 @@ STAGES = [
 ]
 
 
+def report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each stage removes, per source and language, to spot one that hits a source too hard.
+
+    One row per stage, source and language that reach the stage, with the
+    documents and characters before it and those it removed.  Encoding
+    removes nothing and is left out.  Null sources and languages are groups of
+    their own.
+    """
+    docs, parts = read_table(spark, base_dir, "documents"), []
+    filters = STAGES[:-1]
+    for step in range(len(filters) + 1):
+        sizes = docs.groupBy("source", "lang").agg(F.count(F.lit(1)).alias("docs"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars"))
+        # What one stage leaves is what the next one reads.
+        if step > 0:
+            parts.append(sizes.select(F.lit(step).alias("step"), "source", "lang", F.lit(0).alias("docs"), F.lit(0).alias("chars"), F.col("docs").alias("left"), F.col("chars").alias("chars_left")))
+        if step < len(filters):
+            parts.append(sizes.select(F.lit(step + 1).alias("step"), "source", "lang", "docs", "chars", F.lit(0).alias("left"), F.lit(0).alias("chars_left")))
+            name, stage = filters[step]
+            path = new_output_dir(spark, "corpus-report", name.replace(" ", "-"))
+            stage(spark, docs, base_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    sums = reduce(DataFrame.unionByName, parts).groupBy("step", "source", "lang").agg(*[F.sum(c).alias(c) for c in ("docs", "chars", "left", "chars_left")])
+    return sums.select(
+        "step", F.get(F.lit([name for name, _ in filters]), F.col("step") - 1).alias("stage"), "source", "lang",
+        "docs", (F.col("docs") - F.col("left")).alias("docs_removed"), "chars", (F.col("chars") - F.col("chars_left")).alias("chars_removed"),
+    )
+
+
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the documents table of ``base_dir``."""
     docs = read_table(spark, base_dir, "documents")
