@@ -43,3 +43,20 @@ def test_empty_tables_pass_through(spark, tmp_path):
     for name, schema in (("documents", SCHEMA), ("labels", "doc_id long, quality int"), ("benchmark", "item_id long, text string")):
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_report_counts_what_each_stage_removes(spark, tmp_path):
+    """Documents here are made up: one too short, a shared line, a copy, and a benchmark passage."""
+    passage = prose(777, 12)
+    texts = [f"{prose(i)}\n{SHARED}" for i in range(3)] + [prose(20), prose(20), f"{prose(30)} {passage}", "too short", None]
+    rows = [(i, t, "en", None if i < 3 else "web", None) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {(r.stage, r.source): (r.docs, r.docs_removed, r.chars_removed) for r in corpus_pipeline.report(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("quality rules", None): (3, 0, 0), ("quality rules", "web"): (5, 2, len("too short")),
+        ("line dedup", None): (3, 0, 2 * len(SHARED) + 2), ("line dedup", "web"): (3, 0, 0),
+        ("near-duplicates", None): (3, 0, 0), ("near-duplicates", "web"): (3, 1, len(texts[4])),
+        ("decontamination", None): (3, 0, 0), ("decontamination", "web"): (2, 1, len(texts[5])),
+    }
