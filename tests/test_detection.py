@@ -104,6 +104,20 @@ def test_similar_strings_are_linked_without_all_pairs(spark, monkeypatch):
     assert sum(compared) <= 30 * len(texts)  # all pairs would be 79,800
 
 
+def test_strings_apart_that_share_long_parts_are_not_all_compared(spark, monkeypatch):
+    compared = []
+    verified = similarity._verified
+    monkeypatch.setattr(similarity, "_verified", lambda base, pairs, keys: compared.append(pairs.count()) or verified(base, pairs, keys))
+    rng = random.Random(3)
+    # Made-up order numbers, some of which differ in two digits only.
+    numbers = {f"{rng.randrange(10**8):08}" for _ in range(400)}
+    numbers |= {n[:2] + "7" + n[3:6] + "1" + n[7:] for n in list(numbers)[:40]}
+    texts = {f"Order {n}" for n in numbers}
+    groups = similar_groups(spark.createDataFrame([(t,) for t in texts], "text string"), [], 2)
+    assert {r.v: r.label for r in groups.collect()} == smallest_linked(texts, 2)
+    assert sum(compared) <= 60 * len(texts)  # all pairs would be some 96,000
+
+
 def test_similar_across_match_brute_force(spark):
     rng = random.Random(9)
     sides = [{(g, "".join(rng.choice("abü") for _ in range(rng.randint(0, 9)))) for g in range(3) for _ in range(30)} for _ in range(2)]
