@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "commit long, batch string, part string, folder string, part_by string"
@@ -53,15 +53,12 @@ class KeyedTable:
         log = self._log()
         if batch is not None and not log.filter(F.col("batch") == batch).isEmpty():
             return
-        part = F.expr(self.part_by).cast("string").alias("part")
-        touched = [r.part for r in rows.select(part).distinct().collect()]
+        touched = [r.part for r in rows.select(self._part()).distinct().collect()]
         if not touched:
             return
         stored = {p: folder for p, folder in self._folders(log).items() if p in set(touched)}
-        merged = self.combine(self._rows(stored).unionByName(rows.select(*self._columns())))
         folder = f"{self.path}/rows/{uuid.uuid4().hex}"
-        # Rebalancing gathers a part's rows in few files, but splits a part too large for one task.
-        merged.select("*", part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        self._merged(stored, rows).write.partitionBy("part").parquet(folder)
         last = log.agg(F.max("commit")).first()[0] or 0
         entries = [(last + 1, batch, p, f"{folder}/part={p}", self.part_by) for p in touched]
         self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
@@ -83,6 +80,17 @@ class KeyedTable:
         latest = log.groupBy("part").agg(F.max("commit").alias("latest"))
         return log.join(latest, "part").filter(F.col("commit") < F.col("latest")).select("folder")
 
+    def _part(self) -> Column:
+        return F.expr(self.part_by).cast("string").alias("part")
+
+    def _merged(self, stored: dict[str, str], rows: DataFrame) -> DataFrame:
+        """The new rows of the ``stored`` folders, with their part.
+
+        They are written where ``combine`` leaves them: a part spreads over
+        some files, but its rows are not shuffled a second time.
+        """
+        return self.combine(self._rows(stored).unionByName(rows.select(*self._columns()))).select("*", self._part())
+
     def _columns(self) -> Sequence[str]:
         return self.spark.createDataFrame([], self.schema).columns
 

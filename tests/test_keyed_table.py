@@ -100,3 +100,11 @@ def test_monthly_net_survives_a_stop_between_its_merges(spark, monkeypatch):
         want[(account, month, category)] = want.get((account, month, category), 0) + amount
     got = monthly_category_net_table(spark, path).collect()
     assert {(r.account_id, r.month, r.category): r.net for r in got} == want and len(got) == len(want)
+
+
+def test_merged_rows_are_shuffled_once(spark, small_dir, capsys):
+    table = posting_table(spark, new_output_dir(spark, "keyed-test"))
+    postings = read_table(spark, small_dir, "postings")
+    table.merge(postings)
+    table._merged(table._folders(table._log()), postings).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
