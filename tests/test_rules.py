@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallybook.functions.rule_tree import matches, problems
-from tallybook.operators.categorize import categorize, rule_hits, with_lowered_fields, lowered_fields
+from tallybook.operators.categorize import categorize, rule_hits, rule_sets, with_lowered_fields, lowered_fields
 from tallybook.functions.rule_tree import compile_rule
 from tallybook.operators.rule_checks import validate_rule_set
 
@@ -56,6 +56,12 @@ def test_rule_cases_in_a_table(spark):
     assert hits == {(1, i): (2 * holds, 2 * (i == 0)) for i, (_, holds) in enumerate(CASES)} | {(2, 0): (0, 0), (1, 99): (0, 0)}
 
 
+def test_only_rules_with_and_need_their_tree(spark):
+    rules = [{"payment_party": ["a"], "description": ["b"]}, {"or": {"description": ["b"], "and": {"payment_party": ["a"]}}}, {"or": {}}, {"and": {}}]
+    table = spark.createDataFrame([(1, i, "x", json.dumps(rule)) for i, rule in enumerate(rules)], RULES)
+    assert [rule.any_field for rule in rule_sets(table).first()["_rules"]] == [True, False, True, False]
+
+
 def test_rule_tables_have_no_size_limit(spark):
     numbers = spark.range(50_000).withColumn("name", F.concat(F.lit("party "), "id", F.lit(".")))
     rule = F.to_json(F.struct(F.array("name").alias("payment_party")))
