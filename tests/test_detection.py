@@ -94,6 +94,21 @@ def test_similar_groups_match_brute_force(spark, pairs_each, monkeypatch):
     assert found == {(g, t): label for g, texts in groups.items() for t, label in smallest_linked(texts, k_of[g]).items()}
 
 
+def test_small_groups_are_settled_without_graph_rounds(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "connected_components", None)
+    rng = random.Random(13)
+    groups = {g: {"".join(rng.choice("abü ") for _ in range(rng.randint(0, 14))) for _ in range(size)} for g, size in enumerate((1, 2, 40, 150))}
+    df = spark.createDataFrame([(g, t, len(t) + 1) for g, texts in groups.items() for t in texts], "g int, text string, w int")
+    want = set()
+    for g, texts in groups.items():
+        label = smallest_linked(texts, 2)
+        sizes = Counter()
+        for t in texts:
+            sizes[label[t]] += len(t) + 1
+        want |= {(g, t, label[t], sizes[label[t]]) for t in texts}
+    assert {tuple(r) for r in similar_groups(df, ["g"], 2, weight="w").collect()} == want
+
+
 def test_similar_strings_are_linked_without_all_pairs(spark, monkeypatch):
     compared = []
     verified = similarity._verified
