@@ -99,3 +99,10 @@ def test_uploads_read_as_a_csv_reader_does(spark, small_dir):
     assert got == want and got
     ledger = exports.ingest_csv_uploads(spark, small_dir)
     assert 0 < ledger.count() == ledger.select(*ledger.columns[:-1]).distinct().count() < len(got)
+
+
+def test_household_detection_leaves_nothing_in_storage(spark):
+    settings = spark.createDataFrame([(1, 7, ["Savings"]), (2, 7, ["Savings"])], "account_id long, household_id long, internal_categories array<string>")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    household_recurring(_subscription(spark), settings, ["posting_id"]).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
