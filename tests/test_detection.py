@@ -280,3 +280,16 @@ def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
     labels = {r.v: r.label for r in connected_components(names, chain, []).collect()}
     assert set(labels.values()) == {"n0000", "other"} and len(labels) == 1001
     assert len(rounds) <= 12
+
+
+def test_similar_groups_reads_its_strings_only_to_count_them(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    texts = spark.createDataFrame([(i % 2, f"name {i}") for i in range(20)], "g int, text string")
+    assert similar_groups(texts.mapInArrow(watched, "g int, text string"), ["g"], 1).count() == 20
+    assert 20 <= rows_read.value <= 40
