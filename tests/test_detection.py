@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators import recurring as rec, similarity
 from tallybook.operators.similarity import connected_components, similar_across, similar_groups, similar_pairs
+from tallybook.plans import detection
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -293,3 +294,13 @@ def test_similar_groups_reads_its_strings_only_to_count_them(spark):
     texts = spark.createDataFrame([(i % 2, f"name {i}") for i in range(20)], "g int, text string")
     assert similar_groups(texts.mapInArrow(watched, "g int, text string"), ["g"], 1).count() == 20
     assert 20 <= rows_read.value <= 40
+
+
+@pytest.mark.parametrize("query", ["payment_gaps", "gap_outliers", "regular_series", "recurring_price_changes"])
+def test_series_are_found_without_the_columns_they_do_not_need(spark, monkeypatch, query):
+    rows = [(1, i, dt.date(2024, 1 + i, 1), "Gym", "Membership", Decimal(-20 - i // 3)) for i in range(6)]
+    ledger = spark.createDataFrame(rows, "account_id long, posting_id long, date date, payment_party string, description string, amount decimal(18,2)")
+    costly = ledger.withColumn("category", F.when(F.col("posting_id") >= 0, F.raise_error(F.lit("categories are not needed"))).cast("string"))
+    monkeypatch.setattr(detection, "feed_ledger", lambda spark, base_dir: costly)
+    expected = {"payment_gaps": 6, "gap_outliers": 6, "regular_series": 1, "recurring_price_changes": 1}
+    assert len(getattr(detection, query)(spark, "").collect()) == expected[query]
