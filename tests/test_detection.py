@@ -304,3 +304,9 @@ def test_series_are_found_without_the_columns_they_do_not_need(spark, monkeypatc
     monkeypatch.setattr(detection, "feed_ledger", lambda spark, base_dir: costly)
     expected = {"payment_gaps": 6, "gap_outliers": 6, "regular_series": 1, "recurring_price_changes": 1}
     assert len(getattr(detection, query)(spark, "").collect()) == expected[query]
+
+
+def test_small_groups_are_dealt_to_all_tasks(spark):
+    texts = spark.createDataFrame([(g, f"text {i}") for g in range(40) for i in range(3)], "g int, text string")
+    groups = similar_groups(texts, ["g"], 1)
+    assert groups.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
