@@ -306,6 +306,23 @@ def test_series_are_found_without_the_columns_they_do_not_need(spark, monkeypatc
     assert len(getattr(detection, query)(spark, "").collect()) == expected[query]
 
 
+def test_party_groups_of_two_rows_are_not_compared(spark, monkeypatch):
+    compared = []
+    grouping = rec.similar_groups
+    monkeypatch.setattr(rec, "similar_groups", lambda texts, *args: compared.extend(texts.collect()) or grouping(texts, *args))
+    rows = [(1, i, "gym" if i < 3 else f"shop {i // 2}", f"bill {i}") for i in range(13)] + [(1, 13, "gym", "something else")]
+    grouped = spark.createDataFrame(rows, "account_id long, posting_id long, party_group string, description string")
+    series = {r.posting_id: r.series for r in rec.cluster_descriptions(grouped).collect()}
+    assert {r.party_group for r in compared} == {"gym"}
+    assert series == {i: "bill 0" if i < 3 else None for i in range(14)}
+
+
+def test_series_are_found_without_writing_other_rows(spark):
+    rows = [(1, i, dt.date(2024, 1 + i, 1), "Gym", Decimal(-20), "Membership" if i < 4 else f"Locker for {'x' * 9 * i}", "Sport") for i in range(6)]
+    series_rows, _ = rec.find_series(spark.createDataFrame(rows, LEDGER))
+    assert {r.posting_id for r in series_rows.collect()} == {0, 1, 2, 3}
+
+
 def test_small_groups_are_dealt_to_all_tasks(spark):
     texts = spark.createDataFrame([(g, f"text {i}") for g in range(40) for i in range(3)], "g int, text string")
     groups = similar_groups(texts, ["g"], 1)
