@@ -327,3 +327,11 @@ def test_small_groups_are_dealt_to_all_tasks(spark):
     texts = spark.createDataFrame([(g, f"text {i}") for g in range(40) for i in range(3)], "g int, text string")
     groups = similar_groups(texts, ["g"], 1)
     assert groups.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_gaps_are_scored_without_sorting_them_by_row(spark):
+    counts = spark.createDataFrame([(1, "a", "s", g, 1) for g in (None, 30, 31, 29, 28, 32, 33, 90)], "account_id long, party_group string, series string, gap_days int, n long")
+    scored = rec.score_gaps(counts)
+    assert "Window" not in scored._jdf.queryExecution().toString()
+    assert {r.gap_days for r in scored.collect() if r.outlier} == {90}
+    assert all(r.lof is None for r in rec.score_gaps(counts.filter("gap_days <= 32 OR gap_days IS NULL")).collect())
